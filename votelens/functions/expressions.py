@@ -34,21 +34,34 @@ def null_tokens_to_null(c: str | Column, tokens: Sequence[str]) -> Column:
 
 
 def is_missing(c: str | Column, numeric: bool = True) -> Column:
-    """True for NULL, and for NaN in numeric columns (R's ``is.na``)."""
+    """True for NULL, and for NaN in numeric columns (R's ``is.na``).
+
+    The input is referenced once, so the test stays small when the optimizer
+    substitutes a long expression for the column.
+    """
     c = col_(c)
-    return (c.isNull() | F.isnan(c)) if numeric else c.isNull()
+    return nan_to_null(c).isNull() if numeric else c.isNull()
 
 
 def nan_to_null(c: str | Column) -> Column:
-    c = col_(c)
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+    """NaN as NULL; the input is referenced once."""
+    return F.nanvl(col_(c).cast("double"), F.lit(None).cast("double"))
 
 
 def any_missing(cols: Iterable[tuple[str, bool]]) -> Column:
-    """OR of :func:`is_missing` over ``(name, is_numeric)`` pairs."""
+    """TRUE when any column is NULL, or NaN for ``(name, is_numeric)`` pairs marked numeric.
+
+    The test is one ``exists`` over an array of the values rather than a long
+    OR: a single predicate keeps the optimizer's constraint inference small
+    when the columns are themselves long derived expressions.
+    """
+    cols = list(cols)
+    nums = [nan_to_null(name) for name, numeric in cols if numeric]
+    others = [F.col(name).cast("string") for name, numeric in cols if not numeric]
     out = F.lit(False)
-    for name, numeric in cols:
-        out = out | is_missing(name, numeric)
+    for group in (nums, others):
+        if group:
+            out = out | F.exists(F.array(*group), lambda x: x.isNull())
     return out
 
 

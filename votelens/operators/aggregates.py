@@ -112,20 +112,26 @@ def pivot_cells(df: DataFrame, keys: Sequence[str], var_col: str, value_col: str
     return [F.max(F.when(F.col(var_col) == F.lit(c), F.col(value_col))).alias(f"{c}{suffix}") for c in cells]
 
 
-def ratio_feature_columns(spec: Sequence[RatioFeature]) -> list[Column]:
-    """Feature expressions over a row of pivoted cells (see :func:`pivot_cells`).
+def ratio_features(df: DataFrame, spec: Sequence[RatioFeature], keep: Sequence[str] = ()) -> DataFrame:
+    """Features over a row of pivoted cells (see :func:`pivot_cells`), plus the ``keep`` columns.
 
-    A missing or NaN cell, or a zero denominator, makes the feature NULL.
+    A missing or NaN cell, or a zero denominator, makes the feature NULL.  The
+    numerators are computed in one projection and the ratios in the next, so
+    a numerator used as a denominator is referenced by name, not repeated.
     """
-    numerators: dict[str, Column] = {}
+    names = {f.name for f in spec}
+    raw_dens = sorted({f.denominator for f in spec if f.denominator and f.denominator not in names})
+    nums = df.select(
+        *keep,
+        *[nan_to_null(F.col(d)).alias(f"_den_{d}") for d in raw_dens],
+        *[nan_to_null(row_sum([nan_to_null(F.col(c)) for c in f.cells])).alias(f"_num_{f.name}") for f in spec],
+    )
     out = []
     for f in spec:
-        num = nan_to_null(row_sum([nan_to_null(F.col(c)) for c in f.cells]))
-        numerators[f.name] = num
+        num = F.col(f"_num_{f.name}")
         if f.denominator is None:
-            value = num.cast("double")
+            out.append(num.alias(f.name))
         else:
-            den = numerators.get(f.denominator, nan_to_null(F.col(f.denominator)))
-            value = nan_to_null(F.try_divide(num.cast("double"), den.cast("double")))
-        out.append(value.alias(f.name))
-    return out
+            den = F.col(f"_num_{f.denominator}") if f.denominator in names else F.col(f"_den_{f.denominator}")
+            out.append(nan_to_null(F.try_divide(num, den)).alias(f.name))
+    return nums.select(*keep, *out)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votelens.functions.expressions import nan_to_null, safe_ratio, sq_metres_to_sq_miles
-from votelens.operators.aggregates import RatioFeature, ratio_feature_columns, spec_cells
+from votelens.operators.aggregates import RatioFeature, ratio_features, spec_cells
 
 _SURVEY, _COUNTS, _AREAS = 1, 2, 3
 
@@ -56,17 +56,25 @@ def area_features(
     def pick(src: int, variable: str):
         return F.max(F.when((F.col("src") == src) & (F.col("variable") == variable), F.col("value")))
 
-    wide = long.groupBy("geoid").agg(
+    # The survey cells travel as one list of (cell, value) pairs per area: a
+    # single aggregate buffer however many cells the spec reads.  Exact copies
+    # of a cell carry the same value, so the first match is the cell's value.
+    gathered = long.groupBy("geoid").agg(
         F.max((F.col("src") == _SURVEY).cast("int")).alias("_in_survey"),
         F.max(F.when(F.col("src") == _SURVEY, F.col("name"))).alias("name"),
-        *[pick(_SURVEY, cell).alias(cell) for cell in cells],
+        F.collect_list(F.when(F.col("src") == _SURVEY, F.struct("variable", "value"))).alias("_cells"),
         pick(_COUNTS, total_cell).alias("_total"),
         pick(_COUNTS, rural_cell).alias("_rural"),
         pick(_AREAS, "aland").alias("_aland"),
     ).filter(F.col("_in_survey") == 1)
 
-    features = ratio_feature_columns(spec)
-    out = wide.select("geoid", "name", "_total", "_rural", "_aland", *features)
+    def cell(c: str):
+        match = F.filter(F.col("_cells"), lambda x: x["variable"] == F.lit(c))
+        return F.try_element_at(match, F.lit(1))["value"].alias(c)
+
+    wide = gathered.select("geoid", "name", "_total", "_rural", "_aland", *[cell(c) for c in cells])
+
+    out = ratio_features(wide, spec, keep=["geoid", "name", "_total", "_rural", "_aland"])
     out = out.select(
         "geoid",
         *(["name"] if keep_name else []),
