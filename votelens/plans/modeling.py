@@ -4,11 +4,13 @@ small network, all trained on the county analysis table with its stratified spli
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votelens.models import logit
+from votelens.models import logit, tree
 from votelens.operators import evaluation as ev
+from votelens.operators import sampling
 from votelens.operators import transforms as tf
 from votelens.plans import recipe as R
 from votelens.plans.shared import _memo, county_split
@@ -100,3 +102,76 @@ def logit_choose(spark: SparkSession, data_dir: str) -> DataFrame:
         "search string, term string, estimate double, odds_ratio double, importance double, rank int, "
         "valid_error double",
     )
+
+
+# ---- trees ------------------------------------------------------------------------
+
+def _grown(spark: SparkSession, data_dir: str, seed: int = R.SPLIT_SEED, balanced: bool = False):
+    """The grown tree, its pruning path and validation counts per leaf, for one split seed."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), seed, balanced)
+    if key not in _TREES:
+        split = county_split(spark, data_dir, seed)
+        if balanced:
+            kept = sampling.downsample(split.select("fipscode", LABEL, "split"), ["fipscode"], LABEL, seed)
+            split = split.drop("split").join(kept.select("fipscode", "split"), "fipscode")
+        train = split.filter(F.col("split") == "train")
+        valid = split.filter(F.col("split") == "valid")
+        grown = tree.fit_tree(train, INPUTS, LABEL, seed=1)
+        path = tree.complexity_path(grown.nodes)
+        counts = tree.valid_leaf_counts(grown, valid, LABEL)
+        _TREES[key] = (grown, path, counts, valid)
+    return _TREES[key]
+
+
+_TREES: dict = {}
+
+
+def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    grown = _grown(spark, data_dir)[0]
+    nodes = grown.nodes[["node_id", "parent_id", "depth", "is_leaf", "n", "n1", "feature", "threshold"]].copy()
+    nodes["parent_id"] = nodes["parent_id"].astype("Int64")
+    rows = [(int(r.node_id), None if pd.isna(r.parent_id) else int(r.parent_id), int(r.depth), bool(r.is_leaf),
+             int(r.n), int(r.n1), r.feature, None if pd.isna(r.threshold) else float(r.threshold))
+            for r in nodes.itertuples()]
+    return spark.createDataFrame(rows, "node_id int, parent_id int, depth int, is_leaf boolean, n long, n1 long, "
+                                       "feature string, threshold double")
+
+
+def tree_complexity_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _grown(spark, data_dir)[1]
+    rows = [(s.k, float(s.cp), len(s.leaves) - 1, float(s.rel_error)) for s in path]
+    return spark.createDataFrame(rows, "k int, cp double, nsplit int, rel_error double")
+
+
+def tree_prune(spark: SparkSession, data_dir: str) -> DataFrame:
+    grown, path, counts, _ = _grown(spark, data_dir)
+    _, (sub, leaves, err) = tree.prune_by_error(grown, path, counts, LABEL)
+    imp = tree.gini_importance(grown.nodes, sub)
+    rows = [(r.feature, sub.k, leaves, float(err), float(r.importance)) for r in imp.itertuples()]
+    return spark.createDataFrame(rows, "feature string, k int, leaves int, valid_error double, importance double")
+
+
+def tree_prune_by_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    grown, path, counts, _ = _grown(spark, data_dir)
+    results, best = tree.prune_by_f1(grown, path, counts, LABEL)
+    rows = [(s.k, n, None if thr is None else float(thr), float(f1), s.k == best[0].k)
+            for s, n, thr, f1 in results]
+    return spark.createDataFrame(rows, "k int, leaves int, threshold double, f1 double, chosen boolean")
+
+
+def tree_stability(spark: SparkSession, data_dir: str, runs: int = 10) -> DataFrame:
+    """Ten fresh splits of the downsampled, pruned tree: validation metrics and leaves per run."""
+    parts = []
+    for run in range(1, runs + 1):
+        seed = R.SPLIT_SEED + run
+        grown, path, counts, valid = _grown(spark, data_dir, seed, balanced=True)
+        _, (sub, leaves, _) = tree.prune_by_error(grown, path, counts, LABEL)
+        scored = tree.score_pruned(grown, sub, valid).withColumn("pred", ev.classify("prob", 0.5))
+        m = ev.binary_metrics(scored, LABEL, "pred")
+        long = ev.metrics_long(m.withColumn("leaves", F.lit(float(leaves))), [],
+                               list(ev.METRICS) + ["leaves"])
+        parts.append(long.select(F.lit(run).alias("run"), "metric", F.col("value").cast("double")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
