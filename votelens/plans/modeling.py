@@ -3,17 +3,20 @@ small network, all trained on the county analysis table with its stratified spli
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votelens.models import logit, tree
+from votelens.models import forest, logit, network, tree
 from votelens.operators import evaluation as ev
 from votelens.operators import sampling
 from votelens.operators import transforms as tf
 from votelens.plans import recipe as R
-from votelens.plans.shared import _memo, county_split
+from votelens.plans.shared import _memo, county_split, county_table
+from votelens.sources.stages import checkpoint_root
 
 INPUTS = list(R.INPUTS)
 LABEL = R.LABEL
@@ -175,3 +178,138 @@ def tree_stability(spark: SparkSession, data_dir: str, runs: int = 10) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---- forests ----------------------------------------------------------------------
+
+FOREST_TREES = 500
+TUNE_GRID = tuple(range(2, 11))
+
+
+def _forest_frames(spark: SparkSession, data_dir: str, seed: int = R.SPLIT_SEED):
+    split = county_split(spark, data_dir, seed)
+    return split.filter(F.col("split") == "train"), split.filter(F.col("split") == "valid")
+
+
+def _fitted_forest(spark: SparkSession, data_dir: str):
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), "forest_fit")
+    if key not in _FORESTS:
+        train, _ = _forest_frames(spark, data_dir)
+        _FORESTS[key] = forest.fit_forest(train.cache(), INPUTS, LABEL, FOREST_TREES, 4, seed=1)
+    return _FORESTS[key]
+
+
+_FORESTS: dict = {}
+
+
+def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 500-tree forest with 4 inputs per split, scored on the validation rows."""
+    _, valid = _forest_frames(spark, data_dir)
+    return forest.score(_fitted_forest(spark, data_dir), valid, ["fipscode", LABEL])
+
+
+def _tuned(spark: SparkSession, data_dir: str, seed: int = R.SPLIT_SEED, grid=TUNE_GRID, trees=FOREST_TREES):
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), "tune", seed, tuple(grid), trees)
+    if key not in _FORESTS:
+        train, valid = _forest_frames(spark, data_dir, seed)
+        _FORESTS[key] = forest.tune_mtry(train, valid, INPUTS, LABEL, grid, trees)
+    return _FORESTS[key]
+
+
+def forest_tune(spark: SparkSession, data_dir: str) -> DataFrame:
+    results, best = _tuned(spark, data_dir)
+    rows = [(m, float(f1), m == best) for m, f1 in results]
+    return spark.createDataFrame(rows, "mtry int, f1 double, chosen boolean")
+
+
+def balanced_forest(spark: SparkSession, data_dir: str, seed: int = R.SPLIT_SEED, mtry: int | None = None,
+                    trees: int = FOREST_TREES):
+    """A forest whose bootstrap bags carry equal weight from both classes in expectation.
+
+    Each training row is weighted ``minority / class size``; MLlib multiplies each
+    tree's Poisson draw counts by that weight, so every bag takes the minority count
+    from each class in expectation.
+    """
+    train, valid = _forest_frames(spark, data_dir, seed)
+    mtry = mtry or _tuned(spark, data_dir, seed)[1]
+    weighted = forest.class_weights(train, LABEL).cache()
+    model = forest.fit_forest(weighted, INPUTS, LABEL, trees, mtry, seed=1, weight_col="_w")
+    return model, valid
+
+
+def forest_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, valid = balanced_forest(spark, data_dir)
+    return forest.score(model, valid, ["fipscode", LABEL])
+
+
+def forest_importance(spark: SparkSession, data_dir: str, trees: int = 1000) -> DataFrame:
+    """Gini importance of a 1,000-tree forest on downsampled training rows, and the validation
+    accuracy lost when each input is shuffled across validation rows."""
+    split = county_split(spark, data_dir)
+    kept = sampling.downsample(split.select("fipscode", LABEL, "split"), ["fipscode"], LABEL, R.SPLIT_SEED)
+    train = split.join(kept.filter(F.col("split") == "train").select("fipscode"), "fipscode", "left_semi")
+    valid = split.filter(F.col("split") == "valid")
+    model = forest.fit_forest(train.cache(), INPUTS, LABEL, trees, 4, seed=1)
+    base = forest.score(model, valid, [LABEL]).agg(
+        F.avg((F.col("pred") == F.col(LABEL)).cast("double")).alias("acc")).first()["acc"]
+    shuffled = forest.permutation_rows(valid, INPUTS, ["fipscode"])
+    per = forest.score(model, shuffled, ["_feature", LABEL]).groupBy("_feature").agg(
+        F.avg((F.col("pred") == F.col(LABEL)).cast("double")).alias("acc"))
+    gini = spark.createDataFrame(forest.importances(model, INPUTS), "feature string, gini double")
+    return gini.join(per.withColumnRenamed("_feature", "feature"), "feature", "left").select(
+        "feature", "gini", (F.lit(base) - F.col("acc")).alias("permutation"))
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the county table with the forest in memory and with the same forest saved and reloaded."""
+    from pyspark.ml import PipelineModel
+
+    model = _fitted_forest(spark, data_dir)
+    path = f"{checkpoint_root(spark)}/votelens-models/forest-{uuid.uuid4().hex}"
+    model.write().save(path)
+    reloaded = PipelineModel.load(path)
+    table = county_table(spark, data_dir)
+    before = forest.score(model, table, ["fipscode"]).select("fipscode", F.col("prob").alias("prob_before"))
+    after = forest.score(reloaded, table, ["fipscode"]).select("fipscode", F.col("prob").alias("prob_after"))
+    return before.join(after, "fipscode")
+
+
+def forest_stability(spark: SparkSession, data_dir: str, runs: int = 10) -> DataFrame:
+    """Ten fresh splits: tune mtry over 2..7 with 1,000-tree forests, fit the balanced 500-tree
+    forest with the chosen mtry, and report its validation metrics and mtry."""
+    parts = []
+    for run in range(1, runs + 1):
+        seed = R.SPLIT_SEED + run
+        _, mtry = _tuned(spark, data_dir, seed, grid=tuple(range(2, 8)), trees=1000)
+        model, valid = balanced_forest(spark, data_dir, seed, mtry, FOREST_TREES)
+        m = ev.binary_metrics(forest.score(model, valid, [LABEL]), LABEL, "pred")
+        long = ev.metrics_long(m.withColumn("mtry", F.lit(float(mtry))), [], list(ev.METRICS) + ["mtry"])
+        parts.append(long.select(F.lit(run).alias("run"), "metric", F.col("value").cast("double")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---- network ----------------------------------------------------------------------
+
+def network_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Backward-selected inputs after Box-Cox, standardised by training means and sds, with the split."""
+    terms = _search(spark, data_dir, "backward")[1].terms or INPUTS
+    rows = transformed_split(spark, data_dir)
+    scaled = tf.standardize(rows, terms, fit_on=F.col("split") == "train")
+    return scaled.select("fipscode", LABEL, "split", *terms), terms
+
+
+def network_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, terms = network_frame(spark, data_dir)
+    model = network.fit_network(rows.filter(F.col("split") == "train"), terms, LABEL, iterations=40)
+    return network.score(model, rows.filter(F.col("split") == "valid"), ["fipscode", LABEL])
+
+
+def network_best_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, terms = network_frame(spark, data_dir)
+    history, kept, _ = network.training_history(rows, terms, LABEL, rounds=40)
+    data = [(r, *(None if v is None else float(v) for v in vals), r == kept) for r, *vals in history]
+    return spark.createDataFrame(data, "round int, loss double, accuracy double, val_loss double, "
+                                       "val_accuracy double, kept boolean")
