@@ -16,8 +16,6 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="votelens-test-ckpt-"))
     session.conf.set("votelens.stage.dir", tempfile.mkdtemp(prefix="votelens-test-stages-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session

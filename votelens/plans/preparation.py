@@ -33,6 +33,7 @@ from votelens.operators.rows import (
     patch_where,
 )
 from votelens.plans import recipe as R
+from votelens.plans.upsert import merge_latest, upsert_feed
 from votelens.sources import census, returns
 from votelens.sources.stages import StageStore
 
@@ -199,8 +200,6 @@ def ingest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current row per reporting unit, merged into the stored current-returns table."""
-    from votelens.plans.upsert import upsert_feed
-
     return upsert_feed(spark, data_dir, Study(spark, data_dir).typed_returns)
 
 
@@ -368,3 +367,40 @@ def district_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.write("district_unmatched", district_reconcile_of(study).filter(F.col("status") != "both"))
     return stages.write("district_table", study.district_table)
 
+
+
+BUILD_ORDER = (
+    "ingest_returns", "latest_returns", "clean_returns", "district_winners", "county_winners",
+    "county_features", "district_features", "county_table", "district_table",
+)
+
+
+def build_analysis_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole preparation: every stage table written (a new version replaces the old one for
+    readers), the quarantine, gap, incomplete and unmatched reports written, and one row per
+    table with its row count."""
+    study = Study(spark, data_dir)
+    stages = StageStore(spark, data_dir)
+    stages.write("returns_quarantine", study.quarantined_returns)
+    written = {"ingest_returns": stages.write("typed_returns", study.typed_returns)}
+    latest = stages.write("current_returns", merge_latest(None, written["ingest_returns"]))
+    written["latest_returns"] = latest
+    stages.write("returns_gaps", returns_gaps(latest))
+    clean = stages.write("clean_returns", clean_returns(latest))
+    written["clean_returns"] = clean
+    # Later stages read the stored clean returns, so each stage starts from a short lineage.
+    staged = Study(spark, data_dir)
+    staged.__dict__["clean_returns"] = clean
+    written["district_winners"] = stages.write("district_winners", staged.district_winners)
+    written["county_winners"] = stages.write("county_winners", staged.county_winners)
+    staged.__dict__["district_winners"] = written["district_winners"]
+    staged.__dict__["county_winners"] = written["county_winners"]
+    written["county_features"] = stages.write("county_features", staged.county_features)
+    written["district_features"] = stages.write("district_features", staged.district_features)
+    staged.__dict__["district_features"] = written["district_features"]
+    stages.write("county_incomplete", incomplete_areas_of(staged))
+    written["county_table"] = stages.write("county_table", staged.county_table)
+    stages.write("district_unmatched", district_reconcile_of(staged).filter(F.col("status") != "both"))
+    written["district_table"] = stages.write("district_table", staged.district_table)
+    rows = [(name, written[name].count()) for name in BUILD_ORDER]
+    return spark.createDataFrame(rows, "table string, rows long")

@@ -28,6 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 STAGE_DIR_KEY = "votelens.stage.dir"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Private checkpoint folders made for local sessions that have no shared folder.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
@@ -36,14 +39,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster an unset folder is an error, since executors need shared storage.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
+    root = sc.getConf().get(CHECKPOINT_KEY, None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         if not sc.master.startswith("local"):
             raise ValueError(
                 f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors"
             )
         root = tempfile.mkdtemp(prefix="votelens-checkpoint-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        _LOCAL_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
