@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votelens.models import forest, logit, network, tree
+from votelens.models import bagged_forest, forest, logit, network, tree
 from votelens.operators import evaluation as ev
 from votelens.operators import sampling
 from votelens.operators import transforms as tf
@@ -260,6 +260,14 @@ def forest_importance(spark: SparkSession, data_dir: str, trees: int = 1000) ->
         "feature", "gini", (F.lit(base) - F.col("acc")).alias("permutation"))
 
 
+def forest_oob(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES) -> DataFrame:
+    """Out-of-bag confusion counts and error of a 500-tree forest (4 inputs per split, grown
+    until pure) as trees are added, each training row voted on only by trees that left it out."""
+    train, _ = _forest_frames(spark, data_dir)
+    grown = bagged_forest.BaggedForest(spark, INPUTS, LABEL, "fipscode", trees=trees, mtry=4, seed=1).fit(train)
+    return bagged_forest.oob_curve(spark, grown.votes, "fipscode", trees)
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the county table with the forest in memory and with the same forest saved and reloaded."""
     from pyspark.ml import PipelineModel
