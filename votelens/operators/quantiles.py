@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from votelens.functions.expressions import nan_to_null
@@ -33,6 +33,26 @@ def to_long(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (), name: s
     return stacked.unpivot(list(ids), list(cols), name, value)
 
 
+def count_below(bounds: Column, v: Column, length: int) -> Column:
+    """How many entries of the ascending array ``bounds`` (``length`` entries) are below ``v``.
+
+    A binary search: about log2(length) steps per row instead of one comparison
+    per entry.
+    """
+    steps = []
+    step = 1
+    while step <= length:
+        steps.insert(0, step)
+        step *= 2
+
+    def advance(pos: Column, jump: Column) -> Column:
+        nxt = pos + jump
+        take = (nxt <= F.lit(length)) & (F.element_at(bounds, F.least(nxt, F.lit(length))) < v)
+        return F.when(take, nxt).otherwise(pos)
+
+    return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0), advance)
+
+
 def exact_quantiles(long: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
                     buckets: int = 1024) -> DataFrame:
     """One row per (by..., p) with the interpolated quantile ``q`` of the non-NULL values."""
@@ -44,7 +64,7 @@ def exact_quantiles(long: DataFrame, by: Sequence[str], value: str, probs: Seque
     )
     bucketed = vals.join(F.broadcast(stats.select(*by, "_bounds")), by, "inner") if by else \
         vals.crossJoin(F.broadcast(stats.select("_bounds")))
-    bucketed = bucketed.withColumn("_bk", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))).drop("_bounds")
+    bucketed = bucketed.withColumn("_bk", count_below(F.col("_bounds"), F.col("_v"), buckets - 1)).drop("_bounds")
     counts = bucketed.groupBy(*by, "_bk").agg(F.count(F.lit(1)).alias("_c"))
     before = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("_bk").rowsBetween(
         Window.unboundedPreceding, -1)

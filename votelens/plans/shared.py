@@ -20,10 +20,13 @@ _MEMO: dict[tuple, DataFrame] = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """Build once per session and input folder; the stored table is spread over the session's
+    shuffle partitions, so every model fit that scans it runs that many tasks."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
     if key not in _MEMO:
         checkpoint_root(spark)
-        _MEMO[key] = build().checkpoint(eager=True)
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        _MEMO[key] = build().repartition(parts).checkpoint(eager=True)
     return _MEMO[key]
 
 
