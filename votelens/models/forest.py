@@ -24,7 +24,7 @@ from votelens.operators import evaluation as ev
 
 
 def forest_pipeline(features: Sequence[str], label: str, trees: int, mtry: int, seed: int = 1,
-                    weight_col: str | None = None, max_depth: int = 30, max_bins: int = 256,
+                    weight_col: str | None = None, max_depth: int = 30, max_bins: int = 64,
                     max_memory_mb: int = 1024) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     params = dict(featuresCol="features", labelCol="_label", numTrees=trees, featureSubsetStrategy=str(mtry),

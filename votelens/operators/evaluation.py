@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from votelens.functions.expressions import col_
 from votelens.operators.joins import broadcast_if_small
+from votelens.operators.quantiles import count_below
 
 METRICS = ("accuracy", "misc", "f1", "sensitivity", "specificity", "precision", "auc_hard")
 
@@ -118,7 +119,7 @@ def running_totals_desc(df: DataFrame, order: str, values: Sequence[str], by: Se
     bounds = df.groupBy(*by).agg(F.percentile_approx(order, probs, 10 * buckets).alias("_bounds"))
     rows = df.join(broadcast_if_small(bounds, 1_000_000), by, "inner") if by else df.crossJoin(
         F.broadcast(bounds))
-    rows = rows.withColumn("_bk", F.size(F.filter("_bounds", lambda b: b < F.col(order)))).drop("_bounds")
+    rows = rows.withColumn("_bk", count_below(F.col("_bounds"), F.col(order), buckets - 1)).drop("_bounds")
     totals = rows.groupBy(*by, "_bk").agg(
         *[F.sum(v).alias(f"_t_{v}") for v in values], F.max(order).alias("_bmax")
     )
