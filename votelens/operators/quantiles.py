@@ -89,9 +89,15 @@ def exact_quantiles(long: DataFrame, by: Sequence[str], value: str, probs: Seque
     w = Window.partitionBy(*by, "_bk").orderBy("_v")
     ranked = rows.withColumn("_rank", F.col("_start") + F.row_number().over(w) - 1)
     picked = ranked.join(F.broadcast(where), [*by, "_bk", "_rank"], "left_semi").select(*by, "_rank", "_v")
-    lo = picked.withColumnsRenamed({"_rank": "_lo", "_v": "_vlo"})
-    hi = picked.withColumnsRenamed({"_rank": "_hi", "_v": "_vhi"})
-    out = targets.join(lo, [*by, "_lo"], "inner").join(hi, [*by, "_hi"], "inner")
+    # Both order statistics of every p from one join: a group has at most 2 * len(probs) picked rows.
+    picked = picked.select(*[F.col(c).alias(f"_pk{i}") for i, c in enumerate(by)], "_rank", "_v")
+    hit = (F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi"))
+    cond = [F.col(c) == F.col(f"_pk{i}") for i, c in enumerate(by)]
+    both = targets.join(picked, cond, "inner").filter(hit) if by else targets.join(picked, hit, "inner")
+    out = both.groupBy(*by, "p", "_pos", "_lo", "_hi").agg(
+        F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(F.col("_rank") == F.col("_hi"), F.col("_v"))).alias("_vhi"),
+    )
     frac = F.col("_pos") - F.col("_lo")
     return out.select(*by, "p", (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("q"))
 
