@@ -53,3 +53,12 @@ def test_moments_match_numpy(values):
         assert got[g]["kurtosis"] == pytest.approx((d ** 4).mean() / x.var(ddof=1) ** 2 - 3)
     # A single value has no spread: no skewness or kurtosis.
     assert got[3]["nobs"] == 1 and got[3]["skewness"] is None
+
+
+def test_t_distribution_matches_table_values():
+    from votelens.operators import distributions as D
+
+    q = D.t_quantile(0.975, np.array([1.0, 10.0, 30.0, 9374.0]))
+    assert q == pytest.approx([12.7062047, 2.2281389, 2.0422725, 1.9602171], abs=1e-6)
+    p = D.t_two_sided_p(np.array([1.0, 3.5, np.nan]), np.array([1.0, 10.0, 5.0]))
+    assert p[0] == pytest.approx(0.5) and p[1] == pytest.approx(0.0057265, abs=1e-6) and np.isnan(p[2])

@@ -11,8 +11,9 @@ import math
 import numpy as np
 
 
-def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray, iters: int = 300) -> np.ndarray:
-    """Continued fraction of the regularised incomplete beta function (modified Lentz)."""
+def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray, iters: int = 300, eps: float = 4e-16) -> np.ndarray:
+    """Continued fraction of the regularised incomplete beta function (modified Lentz), stopped
+    once every element's last factor is within ``eps`` of 1."""
     tiny = 1e-300
     qab, qap, qam = a + b, a + 1.0, a - 1.0
     c = np.ones_like(x)
@@ -36,6 +37,8 @@ def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray, iters: int = 300) -> np
         c = np.where(np.abs(c) < tiny, tiny, c)
         d = 1.0 / d
         h = h * d * c
+        if np.all(np.abs(d * c - 1.0) <= eps):
+            break
     return h
 
 
@@ -71,6 +74,8 @@ def t_quantile(prob: float, df) -> np.ndarray:
     lo = np.zeros_like(df)
     hi = np.full_like(df, 1e6)
     for _ in range(200):
+        if np.all(hi - lo <= 1e-14 * np.maximum(hi, 1.0)):
+            break
         mid = (lo + hi) / 2
         p = t_two_sided_p(mid, df)
         go_up = p > target
