@@ -1,8 +1,11 @@
 """Vector links and nearest neighbours against all pairs, on random vectors."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from votelens.llm.vector_links import near_duplicates
+from votelens.llm.vector_search import nearest
 
 SCHEMA = "vec_id long, embedding array<float>, label int, key string, node int"
 
@@ -44,3 +47,30 @@ def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
     got = near_duplicates(spark.createDataFrame(odd_rows(), SCHEMA)).collect()
     assert len(got) == 7 and all(r.kept and r.n_links == 0 for r in got)
+
+
+@pytest.mark.parametrize("count, slice_rows", [(10, 4096), (3, 50)])
+def test_nearest_neighbours(spark, monkeypatch, count, slice_rows):
+    monkeypatch.setattr("votelens.llm.vector_search.SLICE_ROWS", slice_rows)
+    base, _ = made_up_vectors(1500)
+    rows = [(i, v.tolist(), 1, "k", 1) for i, v in enumerate(base)] + [*odd_rows(), (10_100, base[7].tolist(), None, "k", 1)]
+    df = spark.createDataFrame(rows + rows[:3], SCHEMA)
+    got = nearest(df, F.col("vec_id") % 100 == 0, count).collect()
+    ids, exact = np.append(np.arange(len(base)), 10_100), np.vstack([base, base[7]]).astype(np.float64)
+    hits = 0
+    for q in [*range(0, 1500, 100), 10_100]:
+        far = np.sqrt(((exact - exact[ids == q]) ** 2).sum(axis=1))
+        best = [int(ids[i]) for i in np.lexsort((ids, far)) if ids[i] != q][:count]
+        mine = sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])
+        assert [r["rank"] for r in mine] == list(range(1, count + 1))
+        assert [(r.score, r.vec_id) for r in mine] == sorted((r.score, r.vec_id) for r in mine)
+        assert all(r.score == pytest.approx(far[ids == r.vec_id][0], abs=1e-12) for r in mine)
+        hits += len({r.vec_id for r in mine} & set(best))
+    assert hits >= 0.9 * count * 16
+
+
+def test_nearest_of_few(spark):
+    assert nearest(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
+    rows = [(i, [float(i + 1), 1.0], 1, "k", 1) for i in range(4)] + odd_rows()
+    got = nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(1, 1.0), (2, 2.0), (3, 3.0)]
