@@ -15,7 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from votelens.operators.joins import broadcast_if_small
+from votelens.sources.stages import checkpoint_root
+
 PART_ROWS = 1000
+MOST_SOURCES = 10_000  # up to so many, what is known of the sources is sent to every task
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -33,7 +37,7 @@ def letter_share(text: str | Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
-    """``target`` for every row of ``(source, source_size)``.
+    """``target`` for every row of ``(source, source_size)``, whose other columns are kept.
 
     Sources in order of their names, null last, get the weights in turn.  A target
     that would exceed ``most`` times its source is set to that, and the excess goes to
@@ -54,7 +58,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     table = table.withColumn("level", F.when(level * F.col("weight") <= F.col("limit"), level))
     level = F.coalesce(F.max_by("level", F.when(F.col("level").isNotNull(), -F.col("limit") / F.col("weight")))
                        .over(everything), F.lit(float("inf")))
-    return table.select("source", "source_size", F.least(level * F.col("weight"), "limit").alias("target"))
+    return table.select(*sizes.columns, F.least(level * F.col("weight"), "limit").alias("target"))
 
 
 def mix_sources(documents: DataFrame, size: Column, weight: Column, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
@@ -67,34 +71,35 @@ def mix_sources(documents: DataFrame, size: Column, weight: Column, weights: Seq
     own; a null or non-positive weight counts as the smallest.  Empty documents are taken
     like others and use no budget.  Keys depend on ids alone, so reruns agree.
     """
+    checkpoint_root(documents.sparkSession)
     row = F.struct(*(documents[c] for c in documents.columns))
     heavy = F.greatest(F.coalesce(weight, F.lit(0.0)).cast("double"), F.lit(0.01))
     rows = documents.select(row.alias("row"), size.cast("long").alias("size"), heavy.alias("weight"))
-    rows = rows.withColumn("source", F.col(f"row.{source_column}"))
+    # "name" is never null, so that rows stay where they are when small tables join them by it
+    name = F.coalesce(F.concat(F.lit("="), F.col(f"row.{source_column}").cast("string")), F.lit(""))
+    rows = rows.withColumn("name", name)
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), f"row.{id_column}"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     rows = (rows.withColumn("key", -F.ln(drawn) / F.col("weight"))
             .withColumn("grade", F.round(F.log2("weight") * 2)))
 
     # The expected share of a source's keys below a key, by which its documents are dealt into even parts.
-    grades = rows.groupBy("source", "grade").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
-    sources = grades.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum("n").alias("n"),
-                                           F.collect_list(F.struct("grade", "n")).alias("grades"))
-    targets = source_targets(sources.select("source", "source_size"), weights, share, most)
-    plan = sources.drop("source_size").withColumnRenamed("source", "_source").join(
-        targets, F.col("_source").eqNullSafe(F.col("source"))).drop("_source").withColumnRenamed("source", "_source")
-    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "grade", "weight")
+    grades = rows.groupBy("name", "grade").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    sources = (grades.groupBy("name").agg(F.sum("size").alias("source_size"), F.sum("n").alias("n"),
+                                          F.sort_array(F.collect_list(F.struct("grade", "n"))).alias("grades"))
+               .withColumn("source", F.expr("if(name = '', null, substr(name, 2))")).checkpoint())
+    targets = source_targets(sources.select("source", "source_size", "name"), weights, share, most)
+    plan = sources.select("name", "n", "grades").join(targets.drop("source"), "name").checkpoint()
+    rows = rows.join(broadcast_if_small(plan, MOST_SOURCES), "name").drop("grade", "weight")
     below = F.reduce("grades", F.lit(0.0), lambda total, g: total + g["n"] * (
         1 - F.exp(-F.col("key") * F.pow(F.lit(2.0), g["grade"] / 2)))) / F.col("n")
     rows = rows.withColumn("part", F.floor(below * F.ceil(F.col("n") / PART_ROWS))).drop("grades", "n")
 
-    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy("source", "part").agg(F.sum("size").alias("before"))
-    parts = parts.select(F.col("source").alias("_source"), F.col("part").alias("_part"),
-                         F.coalesce(F.sum("before").over(before), F.lit(0)).alias("before"))
-    running = F.sum("size").over(Window.partitionBy("source", "part").orderBy("key", "size", "row")
+    before = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("name", "part").agg(F.sum("size").alias("before"))
+    parts = parts.withColumn("before", F.coalesce(F.sum("before").over(before), F.lit(0)))
+    running = F.sum("size").over(Window.partitionBy("name", "part").orderBy("key", "size", "row")
                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("running", running).join(
-        parts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("part") == F.col("_part")))
+    rows = rows.withColumn("running", running).join(parts, ["name", "part"])
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(1))
     budget = F.col("target") - epochs * F.col("source_size")
     middle = F.col("before") + F.col("running") - F.col("size") / 2
