@@ -20,6 +20,7 @@ from votelens.llm.text_likelihood import score_texts
 from votelens.llm.uniform_shards import shuffle_into_shards
 from votelens.llm.vector_links import near_duplicates
 from votelens.llm.vector_search import nearest
+from votelens.sources.stages import checkpoint_root
 
 SHARDS = 40
 PSEUDONYM_KEY = "votelens-demo-key"  # production runs set their own in votelens.pseudonym.key
@@ -97,8 +98,9 @@ def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources takes: ``doc_id, size, source_size, target, taken``."""
+    checkpoint_root(spark)
     documents = _table(spark, data_dir, "documents").select(
-        "doc_id", "source", word_count("text").alias("words"), letter_share("text").alias("quality"))
+        "doc_id", "source", word_count("text").alias("words"), letter_share("text").alias("quality")).checkpoint()
     return mix_sources(documents, F.col("words"), F.col("quality")).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
