@@ -111,12 +111,15 @@ class Trie:
         if not len(low):
             return np.full(len(value), -1)
         begin = self.begins[length][value >> 8].astype(np.int64)
-        end = stop = self.begins[length][(value >> 8) + 1].astype(np.int64)
-        while (open_ := begin < end).any():
-            middle = (begin + end) >> 1
-            less = open_ & (low[np.minimum(middle, len(low) - 1)] < wanted)
-            begin = np.where(less, middle + 1, begin)
-            end = np.where(open_ & ~less, middle, end)
+        stop = self.begins[length][(value >> 8) + 1].astype(np.int64)
+        end = stop.copy()
+        open_ = np.flatnonzero(begin < end)
+        while len(open_):
+            middle = (begin[open_] + end[open_]) >> 1
+            less = low[middle] < wanted[open_]
+            begin[open_[less]] = middle[less] + 1
+            end[open_[~less]] = middle[~less]
+            open_ = open_[begin[open_] < end[open_]]
         found = (begin < stop) & (low[np.minimum(begin, len(low) - 1)] == wanted)
         return np.where(found, begin, -1)
 
