@@ -23,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from votelens.functions.expressions import hash_unit
 from votelens.llm.components import Forest, connected_components, in_blocks, key_runs
 from votelens.llm.text_arrays import Words, mix, word_chunks
 from votelens.sources.stages import checkpoint_root
 
 BLOCK_ROWS = 2048
+SAMPLE_ROWS = 2000  # documents that common shingles are looked for in
 _ONE = np.uint64(1)
 
 
@@ -64,70 +66,151 @@ def size_bands(percent: int, longest: int) -> list[int]:
     return bounds
 
 
-def segment_keys(shingles: np.ndarray, percent: int, bands: list[int]) -> np.ndarray:
+def _cut_set(shingles: np.ndarray, pieces: int, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each of a set's segments, and which of them are empty."""
+    piece = (((shingles >> np.uint64(32)) * np.uint64(pieces)) >> np.uint64(32)).astype(np.int64)
+    sums = np.zeros(pieces, np.uint64)
+    np.add.at(sums, piece, mix(shingles))
+    keys = mix(sums + mix(np.arange(pieces, dtype=np.uint64) + np.uint64((pieces << 24) + (kind << 60))))
+    return keys, np.bincount(piece, minlength=pieces) == 0
+
+
+def segment_keys(shingles: np.ndarray, percent: int, bands: list[int], common: np.ndarray) -> np.ndarray:
     """Hashes of the set's segments, of which it shares at least one with every set it links with.
 
-    A linked pair differs in at most ``d = size * (100 - percent) / percent``
-    n-grams, ``size`` being that of the smaller set.  The segments outnumber the
-    largest ``d`` of the band by two.  Empty segments say nothing, and are left out
-    unless a set has so many that only they might agree.  A set that may link with a
-    smaller one of the band below is also cut as that band is.
+    A linked pair differs in at most ``size * (100 - percent) / percent`` n-grams,
+    ``size`` being that of the smaller set, and each spoils one segment.  There are more
+    segments than that.  N-grams known to be ``common`` form one more segment, so that a
+    passage shared by many texts does not bring them together.  That segment and empty
+    ones are left out, which is safe while fewer are left out than must agree.  Sets with
+    too few others are cut a second time with common n-grams treated like the rest; a
+    linked pair then meets either way.  A set that may link with a smaller one of the band
+    below is also cut as that band is.
     """
     n = len(shingles)
     band = int(np.searchsorted(bands, n, side="right")) - 1
     if band < 0:
         return np.zeros(0, np.uint64)  # too small to link with anything but an equal set
+    at = np.minimum(np.searchsorted(common, shingles), max(0, len(common) - 1))
+    rare = shingles[common[at] != shingles] if len(common) else shingles
     out = []
     for b in (band, band - 1):
         if b < 0 or (b < band and n * percent > 100 * (bands[band] - 1)):
             continue
-        pieces = (bands[b + 1] - 1) * (100 - percent) // percent + 2
-        piece = ((shingles >> np.uint64(32)) * np.uint64(pieces)) >> np.uint64(32)
-        sums = np.zeros(pieces, np.uint64)
-        np.add.at(sums, piece.astype(np.int64), mix(shingles))
-        empty = np.bincount(piece.astype(np.int64), minlength=pieces) == 0
-        differ = min(n, bands[b + 1] - 1) * (100 - percent) // percent
-        keys = mix(sums + mix(np.arange(pieces, dtype=np.uint64) + np.uint64(pieces << 24)))
-        out.append(keys if empty.sum() >= pieces - differ else keys[~empty])
+        most = (bands[b + 1] - 1) * (100 - percent) // percent
+        pieces = most + most // 7 + 2
+        must_agree = pieces - min(n, bands[b + 1] - 1) * (100 - percent) // percent
+        keys, empty = _cut_set(rare, pieces, 1)
+        out.append(keys[~empty])
+        if empty.sum() >= must_agree:
+            keys, empty = _cut_set(shingles, pieces, 2)
+            out.append(keys if empty.sum() >= must_agree else keys[~empty])
     return np.concatenate(out)
 
 
-def _describe(width: int, percent: int, id_column: str, text_column: str):
-    """Per document its node, set size and segment keys."""
+def common_shingles(texts: DataFrame, rows: int, width: int) -> np.ndarray:
+    """Shingles that several documents of a bounded sample share, sorted.
+
+    They only steer which documents are compared; any list gives the same links.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words in word_chunks(batch.column("text")):
+                for shingles in shingle_sets(words, width):
+                    yield pa.RecordBatch.from_arrays([pa.array(shingles.astype(np.int64))], ["shingle"])
+
+    sample = texts.filter(hash_unit("common", "doc_id") < min(1.0, SAMPLE_ROWS / max(1, rows))).select("text").distinct()
+    found = (sample.mapInArrow(run, "shingle long").groupBy("shingle").count().filter(F.col("count") >= 3)
+             .select("shingle").toArrow().column("shingle"))
+    return np.sort(found.to_numpy().astype(np.uint64))
+
+
+def _describe(width: int):
+    """Per document its node and set size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, words in word_chunks(batch.column("text")):
+                sets = [(set_node(s) if len(s) else None, len(s)) for s in shingle_sets(words, width)]
+                nodes, sizes = zip(*sets)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, last - first), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())],
+                    ["doc_id", "node", "n_shingles"])
+    return run
+
+
+def stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys with their smallest nodes, and the other nodes of each key tied to that one."""
+    order = np.lexsort((nodes, keys))
+    keys, nodes = keys[order], nodes[order]
+    first = np.ones(len(keys), bool)
+    first[1:] = keys[1:] != keys[:-1]
+    lowest = nodes[first][np.cumsum(first) - 1]
+    ties = np.unique(np.column_stack([nodes, lowest])[nodes != lowest], axis=0)
+    return keys[first], nodes[first], ties[:, 0], ties[:, 1]
+
+
+PACKED = ["shard", "keys", "places", "nodes", "a", "b"]
+
+
+def _cut(width: int, percent: int, shards: int, common):
+    """Segment keys and their nodes, packed by shard.  Nodes that agree within a chunk are tied at
+    once and sent as one, so a segment that very many documents share stays small."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = size_bands(percent, 1000)
         for batch in batches:
-            ids, texts = batch.column(id_column), batch.column(text_column)
-            for first, last, words in word_chunks(texts):
-                nodes, sizes, keys = [], [], []
+            for _, _, words in word_chunks(batch.column("text"), 1 << 23):
+                found = {}
                 for shingles in shingle_sets(words, width):
                     if len(shingles) >= bands[-1]:
                         bands = size_bands(percent, len(shingles))
-                    sizes.append(len(shingles))
-                    nodes.append(set_node(shingles) if len(shingles) else None)
-                    keys.append(segment_keys(shingles, percent, bands).astype(np.int64))
-                ends = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(first, last - first), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))],
-                    ["doc_id", "node", "n_shingles", "keys"])
+                    if len(shingles) >= bands[0] and (node := set_node(shingles)) not in found:
+                        found[node] = segment_keys(shingles, percent, bands, common.value)
+                if not found:
+                    continue
+                nodes = np.repeat(np.array(list(found), np.int64), [len(k) for k in found.values()])
+                keys, nodes, a, b = stars(np.concatenate(list(found.values())), nodes)
+                shard = keys % np.uint64(shards)
+                out = []
+                for s in np.unique(shard).tolist():
+                    names, places = np.unique(nodes[shard == s], return_inverse=True)
+                    narrow = np.uint16 if len(names) <= 1 << 16 else np.uint32
+                    out.append((s, keys[shard == s].tobytes(), places.astype(narrow).tobytes(), names.tobytes(), b"", b""))
+                out[0] = (*out[0][:4], a.tobytes(), b.tobytes())
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], PACKED)
     return run
 
 
-def _sets(width: int, text_column: str):
-    """Per wanted document its node's whole shingle set as bytes."""
+def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ties between the nodes that share a segment."""
+    for shard in key_runs(batches, ["shard"]):
+        keys, nodes = [], []
+        for k, places, names, a, b in zip(*(shard.column(c).to_pylist() for c in PACKED[1:])):
+            keys.append(np.frombuffer(k, np.uint64))
+            names = np.frombuffer(names, np.int64)
+            nodes.append(names[np.frombuffer(places, np.uint16 if len(names) <= 1 << 16 else np.uint32)])
+            if a:
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(x, np.int64)) for x in (a, b)], ["a", "b"])
+        _, _, a, b = stars(np.concatenate(keys), np.concatenate(nodes))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
+def _sets(width: int):
+    """The shingle sets of wanted documents as bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, words in word_chunks(batch.column(text_column)):
+            for first, last, words in word_chunks(batch.column("text")):
                 sets = list(shingle_sets(words, width))
-                nodes = [set_node(s) if len(s) else None for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("cluster").slice(first, last - first), pa.array(nodes, pa.int64()),
-                     batch.column("node").slice(first, last - first), pa.array([s.tobytes() for s in sets])],
-                    ["cluster", "node", "wanted", "shingles"])
+                right = np.array([len(s) > 0 and set_node(s) for s in sets]) == batch.column("node").slice(first, last - first).to_numpy()
+                part = pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).slice(first, last - first) for c in BLOCK), pa.array([s.tobytes() for s in sets])],
+                    [*BLOCK, "shingles"])
+                yield part.filter(pa.array(right))  # rows may share an id but not the text
     return run
 
 
+BLOCK = ["cluster", "left", "right", "slice", "node"]
+
+
 def t_occurrence_links(sets: list[np.ndarray], sides: np.ndarray, percent: int, crossing: bool) -> list[tuple[int, int]]:
     """A spanning forest of the links among ``sets`` (only those between the two sides if ``crossing``).
 
@@ -181,8 +264,9 @@ def t_occurrence_links(sets: list[np.ndarray], sides: np.ndarray, percent: int,
 def _link(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_runs(batches, ["cluster", "left", "right"]):
+            nodes, once = np.unique(group.column("node").to_numpy(), return_index=True)
+            group = group.take(pa.array(once))
             sets = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
-            nodes = group.column("node").to_numpy()
             crossing = group.column("left")[0].as_py() != group.column("right")[0].as_py()
             links = t_occurrence_links(sets, group.column("slice").to_numpy(), percent, crossing)
             if links:
@@ -203,32 +287,29 @@ def jaccard_groups(documents: DataFrame, width: int = 5, percent: int = 80, id_c
     An empty table gives an empty result.
     """
     spark = documents.sparkSession
-    root = checkpoint_root(spark)
-    assert root
+    checkpoint_root(spark)
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    described = texts.mapInArrow(
-        _describe(width, percent, "doc_id", "text"),
-        "doc_id long, node long, n_shingles long, keys array<long>").checkpoint()
-
-    keyed = described.select(F.explode("keys").alias("key"), "node")
-    shared = (keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .filter("low <> high").select("key", "low"))
-    clusters = connected_components(keyed.join(shared, "key").filter("node <> low")
-                                    .select(F.col("node").alias("a"), F.col("low").alias("b")))
+    described = texts.mapInArrow(_describe(width), "doc_id long, node long, n_shingles long").checkpoint()
+
+    common = spark.sparkContext.broadcast(common_shingles(texts, described.count(), width))
+    packed = texts.select("text").mapInArrow(
+        _cut(width, percent, shards, common), "shard long, keys binary, places binary, nodes binary, a binary, b binary")
+    clusters = connected_components(packed.repartition(shards, "shard").sortWithinPartitions("shard")
+                                    .mapInArrow(_agree, "a long, b long"))
     clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
 
     one_each = described.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = one_each.join(clusters, "node").select("doc_id", "node", F.col("root").alias("cluster"))
-    sets = (texts.join(wanted, texts.doc_id.eqNullSafe(wanted.doc_id)).select("cluster", "node", "text")
-            .mapInArrow(_sets(width, "text"), "cluster long, node long, wanted long, shingles binary")
-            .filter("node = wanted").drop("wanted").dropDuplicates(["node"]))
-    blocks = in_blocks(sets, ["cluster"], "node", BLOCK_ROWS)
-    links = (blocks.repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right")
+    blocks = in_blocks(wanted, ["cluster"], "node", BLOCK_ROWS).withColumnRenamed("doc_id", "_id")
+    sets = (texts.join(blocks, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text", *BLOCK)
+            .mapInArrow(_sets(width), "cluster long, left int, right int, slice int, node long, shingles binary"))
+    links = (sets.repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right")
              .mapInArrow(_link(percent), "a long, b long"))
     groups = connected_components(links)
 
     placed = one_each.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = placed.join(lowest, "root").select("node", "component_id")
-    return (described.drop("keys").join(named, "node", "left")
+    return (described.join(named, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
