@@ -106,6 +106,7 @@ def fit_many(train: DataFrame, features: Sequence[str], label: str, candidates:
     betas = [np.asarray(s, dtype=float) if s is not None else np.zeros(len(c) + 1)
              for c, s in zip(cands, start or [None] * len(cands))]
     done = [False] * len(cands)
+    settled = [False] * len(cands)
     last_dev = [math.inf] * len(cands)
     accepted = [b.copy() for b in betas]
     halvings = [0] * len(cands)
@@ -150,14 +151,16 @@ def fit_many(train: DataFrame, features: Sequence[str], label: str, candidates:
             converged = abs(dev - last_dev[i]) / (abs(dev) + 0.1) < tol
             accepted[i] = betas[i].copy()
             last_dev[i] = dev
-            if converged or iters[i] >= max_iter:
+            settled[i] = bool(converged)
+            step = inv @ g if np.all(np.isfinite(inv)) else np.full(len(g), np.nan)
+            if converged or iters[i] >= max_iter or not np.all(np.isfinite(step)):
                 done[i] = True
                 continue
-            betas[i] = betas[i] + inv @ g
+            betas[i] = betas[i] + step
     fits = []
     for i, c in enumerate(cands):
         separated = bool(np.max(np.abs(betas[i])) > 1e3) or last_dev[i] < 1e-6
-        fits.append(LogitFit(c, betas[i], covs[i], float(last_dev[i]), iters[i], done[i], separated, n_rows[i]))
+        fits.append(LogitFit(c, betas[i], covs[i], float(last_dev[i]), iters[i], settled[i], separated, n_rows[i]))
     return fits
 
 
@@ -182,8 +185,7 @@ class SearchStep:
     terms: list[str]
 
 
-def bic_search(train: DataFrame, features: Sequence[str], label: str, direction: str,
-               max_steps: int | None = None) -> tuple[list[SearchStep], LogitFit]:
+def bic_search(train: DataFrame, features: Sequence[str], label: str, direction: str) -> tuple[list[SearchStep], LogitFit]:
     """Greedy BIC search: ``both`` and ``forward`` start from the intercept-only model,
     ``backward`` from all features.  Each step takes the single best move (ties to the
     earlier feature in table order) and the search stops when no move lowers BIC."""
@@ -191,8 +193,7 @@ def bic_search(train: DataFrame, features: Sequence[str], label: str, direction:
     current = [] if direction in ("both", "forward") else list(features)
     fit = fit_many(train, features, label, [current])[0]
     steps = [SearchStep(0, "start", fit.bic(), list(current))]
-    limit = max_steps or 4 * len(features) + 4
-    while len(steps) <= limit:
+    while True:  # ends by itself, since every step lowers BIC
         moves: list[tuple[str, list[str], np.ndarray]] = []
         if direction in ("both", "forward"):
             for f in features:

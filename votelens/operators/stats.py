@@ -13,6 +13,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -267,14 +268,27 @@ def box_stats(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
                       "mean")
 
 
-def density_curve(df: DataFrame, cols: Sequence[str], label: str, points: int = 512,
-                  reach: float = 10.0) -> DataFrame:
+def _kernel_sums(points: int):
+    """Per column and group the sum of all values' kernels at every grid point, for the rows of a task."""
+    def run(batches):
+        sums: dict[tuple, np.ndarray] = {}
+        for pdf in batches:
+            for key, part in pdf.groupby(["column", "grp"], dropna=False):
+                grid = part["_lo"].iloc[0] + np.arange(points) * part["_step"].iloc[0]
+                for at in range(0, len(part), 1024):
+                    values = part["value"].to_numpy()[at: at + 1024, None]
+                    kernels = np.exp(-(((grid - values) / part["bandwidth"].iloc[0]) ** 2) / 2).sum(axis=0)
+                    sums[key] = sums.get(key, 0.0) + kernels
+        for (column, grp), total in sums.items():
+            yield pd.DataFrame({"column": column, "grp": grp, "_i": np.arange(points, dtype=np.int32), "_k": total})
+    return run
+
+
+def density_curve(df: DataFrame, cols: Sequence[str], label: str, points: int = 512) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points from each group's minimum to maximum.
 
-    The bandwidth is ``0.9 * min(sd, iqr / 1.34) * n^-0.2``.  Each value adds to
-    the grid points within ``reach`` bandwidths of it (the kernel beyond is
-    below exp(-reach^2 / 2) of its peak), and the sums are folded by a partial
-    aggregation on (column, group, point).
+    The bandwidth is ``0.9 * min(sd, iqr / 1.34) * n^-0.2``.  Every value adds to every
+    grid point; tasks sum their own rows first, so only grid-sized sums are shuffled.
     """
     long = with_groups(df, cols, label)
     by = ["column", "grp"]
@@ -289,13 +303,9 @@ def density_curve(df: DataFrame, cols: Sequence[str], label: str, points: int =
     )
     rows = long.join(F.broadcast(params), by)
     h, step = F.col("bandwidth"), F.col("_step")
-    first = F.when(step > 0, F.greatest(F.lit(0), F.ceil((F.col("value") - reach * h - F.col("_lo")) / step)))
-    last = F.when(step > 0, F.least(F.lit(points - 1), F.floor((F.col("value") + reach * h - F.col("_lo")) / step)))
-    near = rows.filter(h > 0).select(*by, "value", "bandwidth", "_lo", "_step", "_n",
-                                     F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("_i"))
-    x = F.col("_lo") + F.col("_i") * F.col("_step")
-    kern = F.exp(-F.pow((x - F.col("value")) / F.col("bandwidth"), 2) / 2)
-    sums = near.groupBy(*by, "_i").agg(F.sum(kern).alias("_k"))
+    near = rows.filter((h > 0) & (step > 0)).select(*by, F.col("value").cast("double"), "bandwidth", F.col("_lo").cast("double"), "_step")
+    schema = T.StructType([*near.select(*by).schema.fields, T.StructField("_i", T.IntegerType()), T.StructField("_k", T.DoubleType())])
+    sums = near.mapInPandas(_kernel_sums(points), schema).groupBy(*by, "_i").agg(F.sum("_k").alias("_k"))
     grid = params.select(*by, "_n", "_lo", "_step", "bandwidth",
                          F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_i"))
     out = grid.join(sums, [*by, "_i"], "left")

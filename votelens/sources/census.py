@@ -71,12 +71,10 @@ def read_state_codes(spark: SparkSession, path: str) -> DataFrame:
 def survey_table(survey: DataFrame, geography: str, year: int, cells: Sequence[str]) -> DataFrame:
     """One row per area with ``<cell>_E`` (estimate) and ``<cell>_M`` (margin) per cell.
 
-    The filters on geography, year and cell reach the Parquet scan.  Exact
-    repeated rows count once; NaN stays NaN.
+    The filters on geography and year reach the Parquet scan.  An area without any of the
+    cells has nulls.  Exact repeated rows count once; NaN stays NaN.
     """
-    rows = survey.filter(
-        (F.col("geography") == geography) & (F.col("year") == year) & F.col("variable").isin(*cells)
-    )
+    rows = survey.filter((F.col("geography") == geography) & (F.col("year") == year))
     aggs = []
     for c in cells:
         aggs += pivot_cells(rows, [], "variable", "estimate", [c], suffix="_E")
@@ -86,8 +84,8 @@ def survey_table(survey: DataFrame, geography: str, year: int, cells: Sequence[s
 
 def counts_table(counts: DataFrame, year: int, variables: Sequence[str],
                  geography: str | None = None) -> DataFrame:
-    """One row per (geography, geoid, name) with one value column per variable."""
-    cond = (F.col("year") == year) & F.col("variable").isin(*variables)
+    """One row per (geography, geoid, name) with one value column per variable, null where it has none."""
+    cond = F.col("year") == year
     if geography is not None:
         cond = cond & (F.col("geography") == geography)
     rows = counts.filter(cond)

@@ -54,6 +54,8 @@ def read_raw_returns_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     raw = raw.withColumnsRenamed({c: c.replace(".", "_") for c in raw.columns if "." in c})
+    if TIME_COLUMN not in raw.columns:  # a feed of final counts does not say when it was sent
+        raw = raw.withColumn(TIME_COLUMN, F.lit(None))
     missing = [f.name for f in RAW_RETURNS_SCHEMA.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"returns file lacks columns {missing}")

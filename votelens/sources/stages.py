@@ -71,6 +71,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files rather than one file."""
+    jpath, fs = _fs(spark, path)
+    return fs.getFileStatus(jpath).isDirectory()
+
+
 def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
     jpath, fs = _fs(spark, table_path)
