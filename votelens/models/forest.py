@@ -1,106 +1,224 @@
-"""Random forests on Spark MLlib: fitting, tuning by validation F1, class-balanced bags, importance.
+"""Random forests of fully grown trees: fitting, tuning by validation F1, balanced bags, importance.
 
-MLlib grows all trees of a forest together, level by level, with one
-distributed pass over the (cached) training rows per level.  A forest's
-class-1 probability is the average over trees of the leaf's class share,
-which equals the share of tree votes when leaves are pure, as they are when
-trees are grown until pure.
+Trees are independent of each other, so Spark deals them over its tasks.  Every task gets the
+training rows, of which there are at most ``FIT_ROWS`` (a hash sample of a larger table), and grows
+each of its trees until the leaves are pure.  Scoring runs over all rows of a table, however many:
+the finished trees, whose size follows from that bound, are sent to the tasks, and a row's
+probability is the share of trees that vote for class 1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from votelens.functions.expressions import hash_rank_value
+from votelens.functions.expressions import hash_rank_value, hash_unit
 from votelens.operators import evaluation as ev
 
+FIT_ROWS = 50_000  # labelled rows that a forest is fitted on, at most about so many
+SHUFFLE_ROWS = 1000  # rows that trade values with each other when an input is shuffled
 
-def forest_pipeline(features: Sequence[str], label: str, trees: int, mtry: int, seed: int = 1,
-                    weight_col: str | None = None, max_depth: int = 30, max_bins: int = 64,
-                    max_memory_mb: int = 1024) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    params = dict(featuresCol="features", labelCol="_label", numTrees=trees, featureSubsetStrategy=str(mtry),
-                  maxDepth=max_depth, minInstancesPerNode=1, maxBins=max_bins, bootstrap=True,
-                  subsamplingRate=1.0, impurity="gini", seed=seed, cacheNodeIds=True,
-                  maxMemoryInMB=max_memory_mb)
-    if weight_col:
-        params["weightCol"] = weight_col
-    return Pipeline(stages=[assembler, RandomForestClassifier(**params)])
+TREE = "tree int, input array<int>, threshold array<double>, left array<int>, vote array<int>, decrease array<double>"
 
 
-def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int = 500, mtry: int = 4,
-               seed: int = 1, weight_col: str | None = None) -> PipelineModel:
-    data = train.withColumn("_label", F.col(label).cast("double"))
-    return forest_pipeline(features, label, trees, mtry, seed, weight_col).fit(data)
+@dataclass
+class Forest:
+    """``trees`` has a row per tree.  Node ``i`` sends rows with ``input[i] <= threshold[i]`` to node
+    ``left[i]`` and others to the one after it; a leaf has ``left`` 0 and a ``vote``.
+    ``decrease`` is the Gini impurity taken away by the splits on each input."""
 
+    features: list[str]
+    trees: pa.Table
 
-def score(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep`` columns with ``prob`` (class-1 probability) and ``pred`` at prob > 0.5."""
-    out = model.transform(df)
-    prob = vector_to_array("probability")[1]
-    return out.select(*keep, prob.alias("prob")).withColumn("pred", ev.classify("prob", 0.5))
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame(self.trees, TREE).write.parquet(path)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, features: Sequence[str]) -> Forest:
+        return cls(list(features), spark.read.parquet(path).toArrow())
 
-def class_weights(train: DataFrame, label: str, out: str = "_w") -> DataFrame:
-    """Each row weighted by ``minority / class size``, so every bootstrap bag carries equal
-    total weight from each class in expectation."""
-    sizes = train.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.select(label, (F.min("_n").over(Window.partitionBy()) / F.col("_n")).alias(out))
-    return train.join(F.broadcast(sizes), label)
 
+def draw_bag(y: np.ndarray, balanced: bool, rng: np.random.Generator) -> np.ndarray:
+    """How often each row is drawn: as many draws as rows, or from each class as many as the smallest has."""
+    if not balanced:
+        return np.bincount(rng.integers(0, len(y), len(y)), minlength=len(y))
+    classes = [np.flatnonzero(y == c) for c in np.unique(y)]
+    size = min(map(len, classes))
+    return np.bincount(np.concatenate([rng.choice(c, size) for c in classes]), minlength=len(y))
 
-def tune_mtry(train: DataFrame, valid: DataFrame, features: Sequence[str], label: str, grid: Sequence[int],
-              trees: int = 500, seed: int = 1, key: Sequence[str] = ("fipscode",), parallel: int = 3,
-              weight_col: str | None = None):
-    """Validation F1 per mtry; fits run concurrently as separate Spark jobs on cached rows."""
-    train = train.cache()
 
-    def one(m: int):
-        model = fit_forest(train, features, label, trees, m, seed, weight_col)
-        scored = score(model, valid, [*key, label])
-        r = ev.binary_metrics(scored, label, "pred").first()
-        return m, r["f1"] if r["f1"] is not None else 0.0
+def grow_tree(x: np.ndarray, codes: np.ndarray, y: np.ndarray, counts: np.ndarray, mtry: int,
+              rng: np.random.Generator) -> tuple[np.ndarray, ...]:
+    """Grow one tree level by level, all nodes of a level at once.
+
+    ``codes`` holds the ranks of the values in ``x``, ``counts`` the bag.  Each node takes the best
+    split among ``mtry`` random inputs, and goes on to further inputs while it has found none.
+    A node stays a leaf if it is pure or its rows agree in every input.
+    """
+    inputs = x.shape[1]
+    span = int(codes.max(initial=0)) + 1
+    rows = np.flatnonzero(counts)
+    node = np.zeros(len(rows), np.int64)
+    levels, made, nodes = [], 1, 1
+    decrease = np.zeros(inputs)
+    while nodes:
+        weight = counts[rows].astype(float)
+        ones = weight * y[rows]
+        total, positive = np.bincount(node, weight, nodes), np.bincount(node, ones, nodes)
+        mixed = (positive > 0) & (positive < total)
+        order = rng.random((nodes, inputs)).argsort(axis=1)
+        best, which = np.full(nodes, -np.inf), np.zeros(nodes, np.int64)
+        low, high = np.zeros(nodes, np.int64), np.zeros(nodes, np.int64)  # rows on either side of the split
+        for turn in range(inputs):
+            searching = mixed if turn < mtry else mixed & (best == -np.inf)
+            if not searching.any():
+                break
+            at = np.flatnonzero(searching[node])
+            key = node[at] * span + codes[rows[at], order[node[at], turn]]
+            by = np.argsort(key)
+            at, key = at[by], key[by]
+            owner = node[at]
+            edge = np.flatnonzero((owner[1:] == owner[:-1]) & (key[1:] != key[:-1]))
+            if not len(edge):
+                continue
+            own = owner[edge]
+            before = lambda sums: (np.cumsum(sums * searching) - sums * searching)[own]
+            left, left_ones = np.cumsum(weight[at])[edge] - before(total), np.cumsum(ones[at])[edge] - before(positive)
+            right, right_ones = total[own] - left, positive[own] - left_ones
+            score = ((left_ones ** 2 + (left - left_ones) ** 2) / left
+                     + (right_ones ** 2 + (right - right_ones) ** 2) / right)
+            first = np.flatnonzero(np.diff(own, prepend=-1))
+            top = np.repeat(np.maximum.reduceat(score, first), np.diff(first, append=len(own)))
+            hits = np.flatnonzero(score == top)
+            hits = hits[np.flatnonzero(np.diff(own[hits], prepend=-1))]
+            hits = hits[score[hits] > best[own[hits]]]
+            found = own[hits]
+            best[found], which[found] = score[hits], order[found, turn]
+            low[found], high[found] = rows[at[edge[hits]]], rows[at[edge[hits] + 1]]
+
+        split = best > -np.inf
+        a, b = x[low, which], x[high, which]
+        middle = a + (b - a) / 2
+        threshold = np.where((a < middle) & (middle < b), middle, a)
+        place = np.cumsum(split) - 1
+        levels.append((which, np.where(split, threshold, 0.0), np.where(split, made + 2 * place, 0), 2 * positive > total))
+        impurity = best[split] - (positive[split] ** 2 + (total - positive)[split] ** 2) / total[split]
+        decrease += np.bincount(which[split], impurity, inputs)
+        stay = split[node]
+        rows, node = rows[stay], node[stay]
+        node = 2 * place[node] + (codes[rows, which[node]] > codes[low[node], which[node]])
+        nodes = 2 * int(split.sum())
+        made += nodes
+    return *(np.concatenate(column) for column in zip(*levels)), decrease
+
+
+def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int = 500, mtry: int = 4, seed: int = 1,
+               key: str = "fipscode", balanced: bool = False, fit_rows: int = FIT_ROWS) -> Forest:
+    """A forest for a 0/1 ``label``; rows without a label are left out, a null input counts as the highest value.
+
+    Every tree draws its own bag with replacement, with ``balanced`` equally many rows of each class.
+    The result depends on the seed and the rows, not on their order or partitions.
+    """
+    spark = train.sparkSession
+    labelled = train.filter(F.col(label).isNotNull())
+    count = labelled.count()
+    if not count:
+        raise ValueError("a forest needs labelled rows")
+    if count > fit_rows:
+        labelled = labelled.filter(hash_unit("forest", key) < fit_rows / count)
+    table = labelled.select(key, F.col(label).cast("double").alias("_label"),
+                            *(F.col(f).cast("double") for f in features)).toArrow().sort_by(key)
+    x = np.column_stack([table.column(f).to_numpy().astype(float) for f in features])
+    codes = np.column_stack([np.unique(column, return_inverse=True)[1] for column in x.T])
+    shared = spark.sparkContext.broadcast((x, codes, table.column("_label").to_numpy()))
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        x, codes, y = shared.value
+        for batch in batches:
+            for tree in batch.column("id").to_pylist():
+                rng = np.random.default_rng([seed, tree])
+                grown = grow_tree(x, codes, y, draw_bag(y, balanced, rng), mtry, rng)
+                arrays = [pa.array([a], pa.list_(kind)) for a, kind in zip(
+                    (grown[0], grown[1], grown[2], grown[3].astype(int), grown[4]),
+                    (pa.int32(), pa.float64(), pa.int32(), pa.int32(), pa.float64()))]
+                yield pa.RecordBatch.from_arrays([pa.array([tree], pa.int32()), *arrays],
+                                                 ["tree", "input", "threshold", "left", "vote", "decrease"])
+
+    tasks = min(trees, spark.sparkContext.defaultParallelism)
+    return Forest(list(features), spark.range(0, trees, 1, tasks).mapInArrow(grow, TREE).toArrow().sort_by("tree"))
+
+
+def share_of_votes(x: np.ndarray, trees: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
+    votes = np.zeros(len(x))
+    every = np.arange(len(x))
+    for which, threshold, left, vote in trees:
+        node = np.zeros(len(x), np.int64)
+        moving = every[left[node] > 0]
+        while len(moving):
+            here = node[moving]
+            node[moving] = left[here] + ~(x[moving, which[here]] <= threshold[here])
+            moving = moving[left[node[moving]] > 0]
+        votes += vote[node]
+    return votes / len(trees)
+
+
+def score(model: Forest, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns with ``prob``, the share of trees voting for class 1, and ``pred`` at prob > 0.5."""
+    nodes = [[a.values.to_numpy() for a in model.trees.column(c)] for c in ("input", "threshold", "left", "vote")]
+    shared = df.sparkSession.sparkContext.broadcast(list(zip(*nodes)))
+    columns = [F.col(c) for c in keep]
+    rows = df.select(*columns, F.array(*(F.col(f).cast("double") for f in model.features)).alias("_inputs"))
+    width = len(model.features)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column("_inputs").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(share_of_votes(x, shared.value))],
+                                             [*batch.schema.names[:-1], "prob"])
+
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("prob", T.DoubleType())])
+    return rows.mapInArrow(vote, schema).withColumn("pred", ev.classify("prob", 0.5))
+
+
+def tune_mtry(train: DataFrame, valid: DataFrame, features: Sequence[str], label: str, grid: Sequence[int],
+              trees: int = 500, seed: int = 1, parallel: int = 3) -> tuple[list[tuple[int, float]], int]:
+    """Validation F1 per mtry and the best mtry, the smallest among equals; fits run concurrently."""
+    def one(mtry: int) -> tuple[int, float]:
+        scored = score(fit_forest(train, features, label, trees, mtry, seed), valid, [label])
+        return mtry, ev.binary_metrics(scored, label, "pred").first()["f1"] or 0.0
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         results = list(pool.map(one, grid))
-    train.unpersist()
-    best = max(results, key=lambda x: (x[1], -x[0]))
-    return results, best[0]
+    return results, max(results, key=lambda x: (x[1], -x[0]))[0]
 
 
-def permutation_rows(valid: DataFrame, features: Sequence[str], key: Sequence[str], seed: int = 7,
-                     buckets: int = 64) -> DataFrame:
-    """Validation rows once per feature, with that feature's values shuffled across rows.
+def permutation_rows(valid: DataFrame, features: Sequence[str], key: Sequence[str], seed: int = 7) -> DataFrame:
+    """Validation rows once per feature (``_feature``), with that feature's values moved to other rows.
 
-    Rows are spread over hash buckets; within a bucket, in hash order, each row takes the
-    next row's value (the last takes the first's).  Every window covers one bucket only.
+    Rows are dealt by a hash into groups of about ``SHUFFLE_ROWS``; within a group each row takes the
+    value of the next one in hash order, and the last that of the first.  The number of groups
+    follows the number of rows, so a group is neither large nor a single row.
     """
-    h = hash_rank_value(seed, *key, salt="perm:")
-    rows = valid.withColumn("_h", h).withColumn("_pb", F.pmod(F.col("_h"), F.lit(buckets)))
-    w = Window.partitionBy("_pb").orderBy("_h")
-    whole = Window.partitionBy("_pb").orderBy("_h").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    parts = []
-    for f in features:
-        shuffled = F.coalesce(F.lead(f).over(w), F.first(f).over(whole))
-        parts.append(rows.withColumn(f, shuffled).withColumn("_feature", F.lit(f)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("_h", "_pb")
-
-
-def importances(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]]:
-    vec = model.stages[-1].featureImportances
-    return [(f, float(vec[i])) for i, f in enumerate(features)]
-
-
-def prob_column() -> Column:
-    return vector_to_array("probability")[1]
+    groups = max(1, valid.count() // SHUFFLE_ROWS)
+    rows = valid.withColumn("_h", hash_rank_value(seed, *key, salt="perm:"))
+    rows = rows.withColumn("_group", F.pmod("_h", F.lit(groups)))
+    order = Window.partitionBy("_group").orderBy("_h", *key)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = F.struct(*features)
+    rows = rows.withColumn("_next", F.coalesce(F.lead(values).over(order), F.first(values).over(whole)))
+    rows = rows.withColumn("_feature", F.explode(F.array(*map(F.lit, features))))
+    moved = {f: F.when(F.col("_feature") == f, F.col("_next")[f]).otherwise(F.col(f)) for f in features}
+    return rows.withColumns(moved).drop("_h", "_group", "_next")
+
+
+def importances(model: Forest) -> list[tuple[str, float]]:
+    """Gini decrease by input over all trees, as shares of the whole."""
+    total = np.sum([a.values.to_numpy() for a in model.trees.column("decrease")], axis=0)
+    return list(zip(model.features, (total / max(total.sum(), 1e-300)).tolist()))

@@ -2,6 +2,10 @@
 
 Spark SQL has no t distribution.  These functions run on the few aggregated
 rows of a screening report (one per feature), inside ``mapInPandas``.
+
+With ``t = sqrt(df) / tan(angle)`` the tail beyond ``t`` is the integral of
+``sin(angle) ** (df - 1)`` from 0 to that angle, up to a constant.  It is summed over points
+that crowd at both ends of the interval, where the integrand may be steep.
 """
 
 from __future__ import annotations
@@ -10,75 +14,35 @@ import math
 
 import numpy as np
 
-
-def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray, iters: int = 300, eps: float = 4e-16) -> np.ndarray:
-    """Continued fraction of the regularised incomplete beta function (modified Lentz), stopped
-    once every element's last factor is within ``eps`` of 1."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h = h * d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h = h * d * c
-        if np.all(np.abs(d * c - 1.0) <= eps):
-            break
-    return h
+_STEPS = np.linspace(-3.4, 3.4, 273)
+_SHARE = 1 / (1 + np.exp(-np.pi * np.sinh(_STEPS)))  # how far along the interval each point lies
+_WEIGHT = np.pi * np.cosh(_STEPS) * _SHARE / (1 + np.exp(np.pi * np.sinh(_STEPS))) * (_STEPS[1] - _STEPS[0])
 
 
-def betainc(a, b, x) -> np.ndarray:
-    """Regularised incomplete beta function I_x(a, b)."""
-    a, b, x = (np.asarray(v, dtype=float) for v in np.broadcast_arrays(a, b, x))
-    lgam = np.vectorize(math.lgamma)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        lbt = lgam(a + b) - lgam(a) - lgam(b) + a * np.log(np.clip(x, 1e-300, 1)) + b * np.log(
-            np.clip(1 - x, 1e-300, 1))
-        bt = np.exp(lbt)
-        direct = bt * _betacf(a, b, x) / a
-        flipped = 1.0 - bt * _betacf(b, a, 1.0 - x) / b
-        out = np.where(x < (a + 1) / (a + b + 2), direct, flipped)
-    out = np.where(x <= 0, 0.0, np.where(x >= 1, 1.0, out))
-    return out
+def _two_tails(angle: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """Mass of both tails beyond ``sqrt(df) / tan(angle)``."""
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    scale = log_gamma((df + 1) / 2) - log_gamma(df / 2) - math.log(math.pi) / 2
+    height = np.log(np.sin(angle[..., None] * _SHARE)) * (df[..., None] - 1) + scale[..., None]
+    return np.minimum(1.0, 2 * angle * (np.exp(height) @ _WEIGHT))
 
 
 def t_two_sided_p(t, df) -> np.ndarray:
     """Two-sided p-value of Student's t with ``df`` degrees of freedom (NaN where undefined)."""
     t, df = (np.asarray(v, dtype=float) for v in np.broadcast_arrays(t, df))
-    ok = np.isfinite(t) & np.isfinite(df) & (df > 0)
-    safe_df = np.where(ok, df, 1.0)
-    safe_t = np.where(ok, t, 0.0)
-    p = betainc(safe_df / 2, 0.5, safe_df / (safe_df + safe_t ** 2))
-    return np.where(ok, p, np.nan)
+    known = np.isfinite(t) & np.isfinite(df) & (df > 0)
+    df = np.where(known, df, 1.0)
+    angle = np.arctan2(np.sqrt(df), np.abs(np.where(known, t, 0.0)))
+    return np.where(known, _two_tails(angle, df), np.nan)
 
 
 def t_quantile(prob: float, df) -> np.ndarray:
-    """Quantile of Student's t for ``prob`` > 0.5, by bisection on the CDF."""
+    """Quantile of Student's t for ``prob`` > 0.5 (NaN where undefined), by halving the range of angles."""
     df = np.asarray(df, dtype=float)
-    target = 2 * (1 - prob)  # two-sided tail mass
-    lo = np.zeros_like(df)
-    hi = np.full_like(df, 1e6)
-    for _ in range(200):
-        if np.all(hi - lo <= 1e-14 * np.maximum(hi, 1.0)):
-            break
-        mid = (lo + hi) / 2
-        p = t_two_sided_p(mid, df)
-        go_up = p > target
-        lo = np.where(go_up, mid, lo)
-        hi = np.where(go_up, hi, mid)
-    return np.where(df > 0, (lo + hi) / 2, np.nan)
+    known = np.isfinite(df) & (df > 0)
+    safe = np.where(known, df, 1.0)
+    angle, step = np.zeros_like(safe), np.pi / 2
+    for _ in range(54):
+        step /= 2
+        angle = np.where(_two_tails(angle + step, safe) <= 2 * (1 - prob), angle + step, angle)
+    return np.where(known, np.sqrt(safe) / np.tan(angle + step / 2), np.nan)

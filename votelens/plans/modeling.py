@@ -195,7 +195,7 @@ def _fitted_forest(spark: SparkSession, data_dir: str):
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), "forest_fit")
     if key not in _FORESTS:
         train, _ = _forest_frames(spark, data_dir)
-        _FORESTS[key] = forest.fit_forest(train.cache(), INPUTS, LABEL, FOREST_TREES, 4, seed=1)
+        _FORESTS[key] = forest.fit_forest(train, INPUTS, LABEL, FOREST_TREES, 4, seed=1)
     return _FORESTS[key]
 
 
@@ -217,29 +217,22 @@ def _tuned(spark: SparkSession, data_dir: str, seed: int = R.SPLIT_SEED, grid=TU
 
 
 def forest_tune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation F1 of a 500-tree forest for each number of inputs per split, and the chosen number."""
     results, best = _tuned(spark, data_dir)
     rows = [(m, float(f1), m == best) for m, f1 in results]
     return spark.createDataFrame(rows, "mtry int, f1 double, chosen boolean")
 
 
-def balanced_forest(spark: SparkSession, data_dir: str, seed: int = R.SPLIT_SEED, mtry: int | None = None,
-                    trees: int = FOREST_TREES):
-    """A forest whose bootstrap bags carry equal weight from both classes in expectation.
-
-    Each training row is weighted ``minority / class size``; MLlib multiplies each
-    tree's Poisson draw counts by that weight, so every bag takes the minority count
-    from each class in expectation.
-    """
+def balanced_scores(spark: SparkSession, data_dir: str, mtry: int, seed: int = R.SPLIT_SEED) -> DataFrame:
+    """Validation rows scored by a forest whose trees each draw as many rows of one class as of the other."""
     train, valid = _forest_frames(spark, data_dir, seed)
-    mtry = mtry or _tuned(spark, data_dir, seed)[1]
-    weighted = forest.class_weights(train, LABEL).cache()
-    model = forest.fit_forest(weighted, INPUTS, LABEL, trees, mtry, seed=1, weight_col="_w")
-    return model, valid
+    model = forest.fit_forest(train, INPUTS, LABEL, FOREST_TREES, mtry, seed=1, balanced=True)
+    return forest.score(model, valid, ["fipscode", LABEL])
 
 
 def forest_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, valid = balanced_forest(spark, data_dir)
-    return forest.score(model, valid, ["fipscode", LABEL])
+    """The class-balanced forest with the tuned number of inputs per split, scored on the validation rows."""
+    return balanced_scores(spark, data_dir, _tuned(spark, data_dir)[1])
 
 
 def forest_importance(spark: SparkSession, data_dir: str, trees: int = 1000) -> DataFrame:
@@ -249,13 +242,12 @@ def forest_importance(spark: SparkSession, data_dir: str, trees: int = 1000) ->
     kept = sampling.downsample(split.select("fipscode", LABEL, "split"), ["fipscode"], LABEL, R.SPLIT_SEED)
     train = split.join(kept.filter(F.col("split") == "train").select("fipscode"), "fipscode", "left_semi")
     valid = split.filter(F.col("split") == "valid")
-    model = forest.fit_forest(train.cache(), INPUTS, LABEL, trees, 4, seed=1)
-    base = forest.score(model, valid, [LABEL]).agg(
-        F.avg((F.col("pred") == F.col(LABEL)).cast("double")).alias("acc")).first()["acc"]
+    model = forest.fit_forest(train, INPUTS, LABEL, trees, 4, seed=1)
+    accuracy = F.avg((F.col("pred") == F.col(LABEL)).cast("double"))
+    base = forest.score(model, valid, [LABEL]).agg(accuracy).first()[0]
     shuffled = forest.permutation_rows(valid, INPUTS, ["fipscode"])
-    per = forest.score(model, shuffled, ["_feature", LABEL]).groupBy("_feature").agg(
-        F.avg((F.col("pred") == F.col(LABEL)).cast("double")).alias("acc"))
-    gini = spark.createDataFrame(forest.importances(model, INPUTS), "feature string, gini double")
+    per = forest.score(model, shuffled, ["_feature", LABEL]).groupBy("_feature").agg(accuracy.alias("acc"))
+    gini = spark.createDataFrame(forest.importances(model), "feature string, gini double")
     return gini.join(per.withColumnRenamed("_feature", "feature"), "feature", "left").select(
         "feature", "gini", (F.lit(base) - F.col("acc")).alias("permutation"))
 
@@ -270,12 +262,10 @@ def forest_oob(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES) ->
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the county table with the forest in memory and with the same forest saved and reloaded."""
-    from pyspark.ml import PipelineModel
-
     model = _fitted_forest(spark, data_dir)
     path = f"{checkpoint_root(spark)}/votelens-models/forest-{uuid.uuid4().hex}"
-    model.write().save(path)
-    reloaded = PipelineModel.load(path)
+    model.save(spark, path)
+    reloaded = forest.Forest.load(spark, path, INPUTS)
     table = county_table(spark, data_dir)
     before = forest.score(model, table, ["fipscode"]).select("fipscode", F.col("prob").alias("prob_before"))
     after = forest.score(reloaded, table, ["fipscode"]).select("fipscode", F.col("prob").alias("prob_after"))
@@ -285,18 +275,13 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_stability(spark: SparkSession, data_dir: str, runs: int = 10) -> DataFrame:
     """Ten fresh splits: tune mtry over 2..7 with 1,000-tree forests, fit the balanced 500-tree
     forest with the chosen mtry, and report its validation metrics and mtry."""
-    parts = []
+    rows = []
     for run in range(1, runs + 1):
         seed = R.SPLIT_SEED + run
         _, mtry = _tuned(spark, data_dir, seed, grid=tuple(range(2, 8)), trees=1000)
-        model, valid = balanced_forest(spark, data_dir, seed, mtry, FOREST_TREES)
-        m = ev.binary_metrics(forest.score(model, valid, [LABEL]), LABEL, "pred")
-        long = ev.metrics_long(m.withColumn("mtry", F.lit(float(mtry))), [], list(ev.METRICS) + ["mtry"])
-        parts.append(long.select(F.lit(run).alias("run"), "metric", F.col("value").cast("double")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        metrics = ev.binary_metrics(balanced_scores(spark, data_dir, mtry, seed), LABEL, "pred").first()
+        rows += [(run, name, metrics[name]) for name in ev.METRICS] + [(run, "mtry", float(mtry))]
+    return spark.createDataFrame(rows, "run int, metric string, value double")
 
 
 # ---- network ----------------------------------------------------------------------
