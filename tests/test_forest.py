@@ -16,7 +16,7 @@ def rows(spark):
 
 def grow(x, y, counts, mtry=2):
     codes = np.column_stack([np.unique(c, return_inverse=True)[1] for c in x.T])
-    return forest.grow_tree(x, codes, y, counts, mtry, np.random.default_rng(1))
+    return forest.grow_trees(x, codes, y, np.atleast_2d(counts), mtry, np.random.default_rng(1))
 
 
 def test_a_tree_separates_all_rows_of_its_bag():
@@ -26,7 +26,20 @@ def test_a_tree_separates_all_rows_of_its_bag():
     x, y = x[first], y[first]
     counts = rng.integers(0, 3, len(y))
     tree = grow(x, y, counts)
-    assert (forest.share_of_votes(x, [tree[:4]]) == y)[counts > 0].all()
+    assert (forest.share_of_votes(x, [(1, *tree[:4])]) == y)[counts > 0].all()
+
+
+def test_trees_grown_together_each_separate_their_own_bag():
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(80, 3)), rng.integers(0, 2, 80).astype(float)
+    bags = rng.integers(0, 2, (5, 80))
+    which, threshold, left, vote, _ = grow(x, y, bags)
+    for root, bag in enumerate(bags):
+        node = np.full(80, root)
+        while left[node].any():
+            down = left[node] + (x[np.arange(80), which[node]] > threshold[node])
+            node = np.where(left[node] > 0, down, node)
+        assert (vote[node] == y)[bag > 0].all()
 
 
 def test_with_all_inputs_the_first_split_is_the_best_one():

@@ -23,14 +23,16 @@ from votelens.functions.expressions import hash_rank_value, hash_unit
 from votelens.operators import evaluation as ev
 
 FIT_ROWS = 50_000  # labelled rows that a forest is fitted on, at most about so many
+TOGETHER = 16  # trees that are grown at a time
 SHUFFLE_ROWS = 1000  # rows that trade values with each other when an input is shuffled
 
-TREE = "tree int, input array<int>, threshold array<double>, left array<int>, vote array<int>, decrease array<double>"
+TREES = "first int, roots int, input array<int>, threshold array<double>, left array<int>, vote array<int>, decrease array<double>"
 
 
 @dataclass
 class Forest:
-    """``trees`` has a row per tree.  Node ``i`` sends rows with ``input[i] <= threshold[i]`` to node
+    """``trees`` has a row per few trees, whose nodes are numbered together; the first ``roots`` nodes
+    are where the trees start.  Node ``i`` sends rows with ``input[i] <= threshold[i]`` to node
     ``left[i]`` and others to the one after it; a leaf has ``left`` 0 and a ``vote``.
     ``decrease`` is the Gini impurity taken away by the splits on each input."""
 
@@ -38,7 +40,7 @@ class Forest:
     trees: pa.Table
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame(self.trees, TREE).write.parquet(path)
+        spark.createDataFrame(self.trees, TREES).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: Sequence[str]) -> Forest:
@@ -54,28 +56,28 @@ def draw_bag(y: np.ndarray, balanced: bool, rng: np.random.Generator) -> np.ndar
     return np.bincount(np.concatenate([rng.choice(c, size) for c in classes]), minlength=len(y))
 
 
-def grow_tree(x: np.ndarray, codes: np.ndarray, y: np.ndarray, counts: np.ndarray, mtry: int,
-              rng: np.random.Generator) -> tuple[np.ndarray, ...]:
-    """Grow one tree level by level, all nodes of a level at once.
+def grow_trees(x: np.ndarray, codes: np.ndarray, y: np.ndarray, bags: np.ndarray, mtry: int,
+               rng: np.random.Generator) -> tuple[np.ndarray, ...]:
+    """Grow a tree for each of ``bags`` level by level, all nodes of a level at once.
 
-    ``codes`` holds the ranks of the values in ``x``, ``counts`` the bag.  Each node takes the best
+    ``codes`` holds the ranks of the values in ``x``, a bag how often each row is drawn.  Each node takes the best
     split among ``mtry`` random inputs, and goes on to further inputs while it has found none.
     A node stays a leaf if it is pure or its rows agree in every input.
     """
     inputs = x.shape[1]
     span = int(codes.max(initial=0)) + 1
-    rows = np.flatnonzero(counts)
-    node = np.zeros(len(rows), np.int64)
-    levels, made, nodes = [], 1, 1
+    node, rows = np.nonzero(bags)
+    weight = bags[node, rows].astype(float)
+    nodes = made = len(bags)
+    levels = []
     decrease = np.zeros(inputs)
     while nodes:
-        weight = counts[rows].astype(float)
         ones = weight * y[rows]
         total, positive = np.bincount(node, weight, nodes), np.bincount(node, ones, nodes)
         mixed = (positive > 0) & (positive < total)
         order = rng.random((nodes, inputs)).argsort(axis=1)
         best, which = np.full(nodes, -np.inf), np.zeros(nodes, np.int64)
-        low, high = np.zeros(nodes, np.int64), np.zeros(nodes, np.int64)  # rows on either side of the split
+        low, high = np.zeros(nodes, np.int64), np.zeros(nodes, np.int64)  # a row on either side of the split
         for turn in range(inputs):
             searching = mixed if turn < mtry else mixed & (best == -np.inf)
             if not searching.any():
@@ -112,7 +114,7 @@ def grow_tree(x: np.ndarray, codes: np.ndarray, y: np.ndarray, counts: np.ndarra
         impurity = best[split] - (positive[split] ** 2 + (total - positive)[split] ** 2) / total[split]
         decrease += np.bincount(which[split], impurity, inputs)
         stay = split[node]
-        rows, node = rows[stay], node[stay]
+        rows, node, weight = rows[stay], node[stay], weight[stay]
         node = 2 * place[node] + (codes[rows, which[node]] > codes[low[node], which[node]])
         nodes = 2 * int(split.sum())
         made += nodes
@@ -142,37 +144,39 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x, codes, y = shared.value
         for batch in batches:
-            for tree in batch.column("id").to_pylist():
-                rng = np.random.default_rng([seed, tree])
-                grown = grow_tree(x, codes, y, draw_bag(y, balanced, rng), mtry, rng)
+            for first in batch.column("id").to_pylist():
+                rng = np.random.default_rng([seed, first])
+                bags = np.array([draw_bag(y, balanced, rng) for _ in range(first, min(first + TOGETHER, trees))])
+                grown = grow_trees(x, codes, y, bags, mtry, rng)
                 arrays = [pa.array([a], pa.list_(kind)) for a, kind in zip(
                     (grown[0], grown[1], grown[2], grown[3].astype(int), grown[4]),
                     (pa.int32(), pa.float64(), pa.int32(), pa.int32(), pa.float64()))]
-                yield pa.RecordBatch.from_arrays([pa.array([tree], pa.int32()), *arrays],
-                                                 ["tree", "input", "threshold", "left", "vote", "decrease"])
+                yield pa.RecordBatch.from_arrays([pa.array([first], pa.int32()), pa.array([len(bags)], pa.int32()), *arrays],
+                                                 ["first", "roots", "input", "threshold", "left", "vote", "decrease"])
 
-    tasks = min(trees, spark.sparkContext.defaultParallelism)
-    return Forest(list(features), spark.range(0, trees, 1, tasks).mapInArrow(grow, TREE).toArrow().sort_by("tree"))
+    firsts = spark.range(0, trees, TOGETHER, min(-(-trees // TOGETHER), spark.sparkContext.defaultParallelism))
+    return Forest(list(features), firsts.mapInArrow(grow, TREES).toArrow().sort_by("first"))
 
 
 def share_of_votes(x: np.ndarray, trees: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """For each row of ``x`` the share of trees voting for class 1, from ``(roots, input, threshold, left, vote)``."""
     votes = np.zeros(len(x))
-    every = np.arange(len(x))
-    for which, threshold, left, vote in trees:
-        node = np.zeros(len(x), np.int64)
-        moving = every[left[node] > 0]
-        while len(moving):
-            here = node[moving]
-            node[moving] = left[here] + ~(x[moving, which[here]] <= threshold[here])
-            moving = moving[left[node[moving]] > 0]
-        votes += vote[node]
-    return votes / len(trees)
+    for roots, which, threshold, left, vote in trees:
+        for root in range(roots):
+            node = np.full(len(x), root)
+            moving = np.flatnonzero(left[node])
+            while len(moving):
+                here = node[moving]
+                node[moving] = left[here] + ~(x[moving, which[here]] <= threshold[here])
+                moving = moving[left[node[moving]] > 0]
+            votes += vote[node]
+    return votes / sum(t[0] for t in trees)
 
 
 def score(model: Forest, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns with ``prob``, the share of trees voting for class 1, and ``pred`` at prob > 0.5."""
     nodes = [[a.values.to_numpy() for a in model.trees.column(c)] for c in ("input", "threshold", "left", "vote")]
-    shared = df.sparkSession.sparkContext.broadcast(list(zip(*nodes)))
+    shared = df.sparkSession.sparkContext.broadcast(list(zip(model.trees.column("roots").to_pylist(), *nodes)))
     columns = [F.col(c) for c in keep]
     rows = df.select(*columns, F.array(*(F.col(f).cast("double") for f in model.features)).alias("_inputs"))
     width = len(model.features)
