@@ -77,6 +77,39 @@ def build(levels: Sequence[tuple[np.ndarray, np.ndarray]]) -> bytes:
     return file.getvalue()
 
 
+def search(low: np.ndarray, begin: np.ndarray, stop: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Places of ``wanted`` in the sorted runs ``low[begin:stop]``; -1 where it is missing."""
+    begin, stop = begin.astype(np.int64), stop.astype(np.int64)
+    end = stop.copy()
+    open_ = np.flatnonzero(begin < end)
+    while len(open_):
+        middle = (begin[open_] + end[open_]) >> 1
+        less = low[middle] < wanted[open_]
+        begin[open_[less]] = middle[less] + 1
+        end[open_[~less]] = middle[~less]
+        open_ = open_[begin[open_] < end[open_]]
+    found = begin < stop
+    found[found] = low[begin[found]] == wanted[found]
+    return np.where(found, begin, -1)
+
+
+class WordLevel:
+    """A level of a trie of word n-grams: numbers ``parent << 32 | word`` in order, split like those of a letter level.
+
+    The low halves are kept as they are, and the high ones as the place where each parent's run begins.
+    """
+
+    def __init__(self, parent: np.ndarray, word: np.ndarray, parents: int):
+        values, counts = np.unique(parent.astype(np.uint64) << np.uint64(32) | word, return_counts=True)
+        self.low = values.astype(np.uint32)
+        self.begins = np.searchsorted(values >> np.uint64(32), np.arange(parents + 1, dtype=np.uint64))
+        self.counts = np.append(counts, 0)  # place -1 has none
+
+    def child(self, parent: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Places of the n-grams that lead from ``parent`` to ``word``; -1 where there is none."""
+        return search(self.low, self.begins[parent], self.begins[parent + 1], word)
+
+
 class Trie:
     """Answers n-gram queries from a trie file, which is mapped rather than loaded."""
 
@@ -110,18 +143,7 @@ class Trie:
         low, wanted = self.parts[f"low{length}"], (value & 255).astype(np.uint8)
         if not len(low):
             return np.full(len(value), -1)
-        begin = self.begins[length][value >> 8].astype(np.int64)
-        stop = self.begins[length][(value >> 8) + 1].astype(np.int64)
-        end = stop.copy()
-        open_ = np.flatnonzero(begin < end)
-        while len(open_):
-            middle = (begin[open_] + end[open_]) >> 1
-            less = low[middle] < wanted[open_]
-            begin[open_[less]] = middle[less] + 1
-            end[open_[~less]] = middle[~less]
-            open_ = open_[begin[open_] < end[open_]]
-        found = (begin < stop) & (low[np.minimum(begin, len(low) - 1)] == wanted)
-        return np.where(found, begin, -1)
+        return search(low, self.begins[length][value >> 8], self.begins[length][(value >> 8) + 1], wanted)
 
     def score(self, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
         """log10 probability of every symbol after those before it in its sequence.
