@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from votelens.llm.vector_links import near_duplicates
+from votelens.llm.vector_links import near_duplicates, table_bits
 from votelens.llm.vector_search import nearest
 
 SCHEMA = "vec_id long, embedding array<float>, label int, key string, node int"
@@ -43,6 +43,20 @@ def test_near_duplicates(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].kept for i in got if i >= 10_000)
 
 
+@pytest.mark.parametrize("rows", [2_000, 100_000, 3_000_000, 30_000_000])
+def test_pairs_meet_however_large_their_label(rows):
+    rng = np.random.default_rng(5)
+    one, other = rng.normal(size=(2, 10_000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    same = (one >= 0) == (0.93 * one + np.sqrt(1 - 0.93 ** 2) * other >= 0)
+    met = np.zeros(len(same), bool)
+    for table in table_bits(64, rows, 0.93):
+        met |= same[:, table].all(axis=1)
+    assert met.mean() >= 0.97
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
     got = near_duplicates(spark.createDataFrame(odd_rows(), SCHEMA)).collect()

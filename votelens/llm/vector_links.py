@@ -7,6 +7,7 @@ meet there, and are then compared by the cosine of their original vectors.
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Iterator
 
@@ -43,6 +44,22 @@ def learn_rotation(sample: np.ndarray, rounds: int = 50, seed: int = 7) -> tuple
     return mean, axes @ rotation
 
 
+def table_count(dim: int, bits: int, cosine: float, recall: float) -> int:
+    """How many tables of random code bits let a pair at the cosine limit meet with probability ``recall``.
+
+    Tables share the code's bits, so a pair whose codes differ much tends to miss all of
+    them.  The chance is therefore taken for each number of differing bits by itself.
+    """
+    differ = math.acos(cosine) / math.pi
+    apart = np.arange(dim - bits + 1)  # pairs that differ in more bits never agree in a whole table
+    weight = np.array([math.comb(dim, d) * differ ** d * (1 - differ) ** (dim - d) for d in apart.tolist()])
+    miss = np.array([1 - math.comb(dim - d, bits) / math.comb(dim, bits) for d in apart.tolist()])
+    most = 1
+    while weight @ (1 - miss ** most) < min(recall, weight.sum() - 1e-3):
+        most *= 2
+    return bisect.bisect_left(range(most + 1), True, lo=1, key=lambda n: weight @ (1 - miss ** n) >= min(recall, weight.sum() - 1e-3))
+
+
 def table_bits(dim: int, rows: int, cosine: float, recall: float = 0.98, seed: int = 11) -> np.ndarray:
     """The code bits of each table, one row per table.
 
@@ -51,8 +68,7 @@ def table_bits(dim: int, rows: int, cosine: float, recall: float = 0.98, seed: i
     probability ``recall``.  Bits are used up in random order before any is reused.
     """
     bits = min(dim, max(6, math.ceil(math.log2(max(1.0, rows / BUCKET_ROWS)))))
-    agree = (1 - math.acos(cosine) / math.pi) ** bits
-    tables = max(1, math.ceil(math.log(1 - recall) / math.log(1 - agree)))
+    tables = table_count(dim, bits, cosine, recall)
     rng = np.random.default_rng(seed)
     dealt = np.concatenate([rng.permutation(dim)[: dim // bits * bits].reshape(-1, bits)
                             for _ in range(math.ceil(tables / (dim // bits)))])
