@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from votelens.llm import queries
 from votelens.llm.source_mix import letter_share, mix_sources, word_count
 from votelens.llm.uniform_shards import communication_matrix, shuffle_into_shards
 
@@ -38,6 +39,16 @@ def test_shards(spark, monkeypatch):
     assert abs(np.mean(firsts) - 501) < 120
 
 
+def test_whole_documents_are_dealt(spark, small_dir, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(queries, "shuffle_into_shards", lambda *given: dealt.append(shuffle_into_shards(*given)) or dealt[0])
+    got = queries.sharded_documents(spark, small_dir)
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    assert dealt[0].schema["row"].dataType.names == documents.columns
+    digest = documents.select("doc_id", F.crc32(F.coalesce("text", F.lit(""))))
+    assert sorted(map(repr, map(tuple, got.select("doc_id", "text_crc32").collect()))) == sorted(map(repr, map(tuple, digest.collect())))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert shuffle_into_shards(empty, 3).collect() == []

@@ -71,11 +71,11 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniformly random place in 40 equally long shards for every document."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
-    documents = _table(spark, data_dir, "documents").select(
-        "doc_id", size.cast("long").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    return shuffle_into_shards(documents, SHARDS).select(
-        "row.*", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+    dealt = shuffle_into_shards(_table(spark, data_dir, "documents"), SHARDS)
+    size = F.coalesce(F.octet_length("row.text"), F.lit(0)) + 16
+    return dealt.select(
+        "row.doc_id", size.cast("long").alias("size"), F.crc32(F.coalesce("row.text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
