@@ -1,7 +1,7 @@
 """One job per operator over the stored tables, and what each returns.
 
-Every job takes ``(spark, data_dir)``, reads ``documents``, ``labels`` or
-``embeddings`` there as a whole, and returns a DataFrame.
+Every job takes ``(spark, data_dir)``, reads ``documents``, ``labels``,
+``benchmark`` or ``embeddings`` there as a whole, and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from votelens.llm import byte_pairs, toxicity
 from votelens.llm.language_codes import identify
+from votelens.llm.lexical_search import index_texts, search_texts
 from votelens.llm.pseudonyms import pseudonymise
 from votelens.llm.shingle_join import jaccard_groups
 from votelens.llm.source_mix import letter_share, mix_sources, word_count
 from votelens.llm.text_likelihood import score_texts
+from votelens.llm.token_counts import count_tokens
 from votelens.llm.uniform_shards import shuffle_into_shards
 from votelens.llm.vector_links import near_duplicates
 from votelens.llm.vector_search import nearest
 from votelens.sources.stages import checkpoint_root
 
 SHARDS = 40
+CONTEXT_TOKENS = 512
 PSEUDONYM_KEY = "votelens-demo-key"  # production runs set their own in votelens.pseudonym.key
 
 
@@ -40,6 +43,12 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def counted_tokenizer() -> str:
+    """The tokenizer whose context length documents have to fit into, as JSON text."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get("votelens.pseudonym.key", PSEUDONYM_KEY)
 
@@ -110,3 +119,14 @@ def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = byte_pairs.encode_texts(_table(spark, data_dir, "documents"), ranks_file())
     return byte_pairs.decode_ids(encoded, ranks_file()).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def searched_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty best documents for every benchmark item: ``item_id, rank, doc_id, score``."""
+    return search_texts(index_texts(_table(spark, data_dir, "documents")), _table(spark, data_dir, "benchmark"), count=50)
+
+
+def counted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than the model's context."""
+    counts = count_tokens(_table(spark, data_dir, "documents"), counted_tokenizer())
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
