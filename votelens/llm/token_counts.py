@@ -16,20 +16,19 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from votelens.llm.byte_pairs import Memory
 from votelens.sources.stages import checkpoint_root, write_version
 
 COMMON_SHARE = 1e-6  # share of all occurrences from which a pre-token counts as common
 COMMON_LENGTH = 64  # characters; longer ones are joined however common they are
-HELD = 500_000  # distinct strings that a task counts before it hands them on
+HELD = 300_000  # distinct strings that a task counts before it hands them on
 _PART_START = re.compile(r" (?=\S)")  # no pre-token reaches over the start of such a space
+_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]?)")  # a word, perhaps with one sign behind it
 
 
 class PreTokens:
@@ -55,10 +54,14 @@ class PreTokens:
         return parts, len(segments) - 1
 
     def cut(self, part: str) -> list[str]:
-        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
+        """The pre-tokens of a part; plain words need no tokenizer for that."""
+        if plain := _PLAIN.fullmatch(part):
+            return [plain[1], plain[2]] if plain[2] else [part]
+        return [part[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
 
     def tokens(self, piece: str) -> int:
-        return len(self.tokenizer.model.tokenize(piece))
+        encode = self.tokenizer.model.tokenize
+        return sum(len(encode(letters)) for letters, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece))
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -108,25 +111,27 @@ def _encoded(tokenizer: str):
 
 
 def _summed(tokenizer: str, common):
-    """Task function: per text the tokens of its common pre-tokens, and how often its rare ones occur."""
+    """Task function: per text the tokens of its common pre-tokens, and the rare ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter, known = PreTokens(tokenizer), dict(zip(*common.value))
-        cuts = Memory(cutter.cut)
-        tokens = Memory(lambda part: sum(known.get(piece, 0) for piece in cuts[part]))
-        rare = Memory(lambda part: tuple(piece for piece in cuts[part] if piece not in known))
+        cutter, known = PreTokens(tokenizer), common.value.get
         for batch in batches:
-            sums, ends, pieces, times = [], [0], [], []
+            sums, ends, rare = [], [0], []
             for text in _texts(batch):
-                parts, special = cutter.parts(text)
-                sums.append(special + sum(map(tokens.__getitem__, parts)))
-                others = Counter(chain.from_iterable(map(rare.__getitem__, parts)))
-                pieces += others
-                times += others.values()
-                ends.append(len(pieces))
-            others = pa.StructArray.from_arrays([pa.array(pieces, pa.string()), pa.array(times, pa.int64())], ["piece", "times"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_bytes"), pa.array(sums, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others)], ["doc_id", "n_bytes", "tokens", "rare"])
+                parts, tokens = cutter.parts(text)
+                for part in parts:
+                    if (more := known(part)) is not None:
+                        tokens += more
+                        continue
+                    for piece in cutter.cut(part):
+                        if (more := known(piece)) is not None:
+                            tokens += more
+                        else:
+                            rare.append(piece)
+                sums.append(tokens)
+                ends.append(len(rare))
+            pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare, pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(sums, pa.int64()), pieces],
+                                             ["doc_id", "n_bytes", "tokens", "rare"])
     return run
 
 
@@ -148,12 +153,11 @@ def count_tokens(documents: DataFrame, tokenizer: str, id_column: str = "doc_id"
     total = pieces.agg(F.sum("times")).first()[0] or 0
     common = pieces.filter((F.col("times") >= total * COMMON_SHARE) & (F.length("piece") <= COMMON_LENGTH))
     table = common.select("piece", "tokens").toArrow()
-    shared = spark.sparkContext.broadcast((table.column("piece").to_pylist(), table.column("tokens").to_pylist()))
+    shared = spark.sparkContext.broadcast(dict(zip(table.column("piece").to_pylist(), table.column("tokens").to_pylist())))
 
-    summed = texts.mapInArrow(_summed(tokenizer, shared),
-                              "doc_id long, n_bytes long, tokens long, rare array<struct<piece: string, times: long>>")
+    summed = texts.mapInArrow(_summed(tokenizer, shared), "doc_id long, n_bytes long, tokens long, rare array<string>")
     rows = _stored(summed.withColumn("row", F.monotonically_increasing_id()))
-    rest = (rows.select("row", F.inline("rare")).join(pieces.select("piece", F.col("tokens").alias("each")), "piece")
-            .groupBy("row").agg(F.sum(F.col("times") * F.col("each")).alias("others")))
+    rest = (rows.select("row", F.explode("rare").alias("piece")).join(pieces.select("piece", F.col("tokens").alias("each")), "piece")
+            .groupBy("row").agg(F.sum("each").alias("others")))
     return rows.drop("rare").join(rest, "row", "left").select(
         "doc_id", "n_bytes", (F.col("tokens") + F.coalesce("others", F.lit(0))).alias("n_tokens"))
