@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from votelens.llm.text_arrays import Words, row_chunks, utf8_column
 from votelens.sources.stages import checkpoint_root, write_version
 
-SHARD_BYTES = 1 << 25  # of text, after which a task begins another shard
+SHARD_BYTES = 1 << 24  # of text, after which a task begins another shard
 BLOCK = 128  # postings of a list that are compressed together
 ITEMS_AT_ONCE = 5000  # searched in one pass over the index; a bound on memory, results don't depend on it
 NO_ID = (1 << 63) - 1  # stands for a null id, which comes last among equal scores
@@ -78,10 +78,14 @@ def _shard(ids: np.ndarray, lengths: np.ndarray, rows: np.ndarray, terms: np.nda
     numbers = np.empty(len(order), np.int64)
     numbers[order] = np.arange(len(order))
     names, codes = np.unique(terms, return_inverse=True)
-    by = np.argsort(codes * len(order) + numbers[rows])
-    number, often = numbers[rows][by], frequencies[by]
-    found = np.bincount(codes, minlength=len(names))
-    at = np.arange(len(by)) - np.repeat(np.cumsum(found) - found, found)  # place in the term's list
+    codes *= len(order)
+    codes += numbers[rows]
+    by = np.argsort(codes)
+    codes, often = codes[by], frequencies[by]
+    found = np.diff(np.searchsorted(codes, np.arange(len(names) + 1) * len(order)))
+    number = codes % max(len(order), 1)
+    del by, codes
+    at = np.arange(len(number)) - np.repeat(np.cumsum(found) - found, found)  # place in the term's list
     first = np.flatnonzero(at % BLOCK == 0)
     gaps = np.diff(number, prepend=0)
     gaps[first] = 0
@@ -100,7 +104,7 @@ def _index_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").fill_null(NO_ID).to_numpy()
         for first, lengths, rows, terms, frequencies in _term_chunks(batch.column("text")):
-            parts.append((ids[first: first + len(lengths)], lengths, rows + held, terms, frequencies))
+            parts.append((ids[first: first + len(lengths)], lengths, (rows + held).astype(np.int32), terms, frequencies.astype(np.int32)))
             held, size = held + len(lengths), size + int(lengths.sum()) * 6
             if size > SHARD_BYTES:
                 yield _shard(*map(np.concatenate, zip(*parts)))
