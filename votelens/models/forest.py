@@ -192,10 +192,10 @@ def score(model: Forest, df: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def tune_mtry(train: DataFrame, valid: DataFrame, features: Sequence[str], label: str, grid: Sequence[int],
-              trees: int = 500, seed: int = 1, parallel: int = 3) -> tuple[list[tuple[int, float]], int]:
+              trees: int = 500, seed: int = 1, parallel: int = 3, key: str = "fipscode") -> tuple[list[tuple[int, float]], int]:
     """Validation F1 per mtry and the best mtry, the smallest among equals; fits run concurrently."""
     def one(mtry: int) -> tuple[int, float]:
-        scored = score(fit_forest(train, features, label, trees, mtry, seed), valid, [label])
+        scored = score(fit_forest(train, features, label, trees, mtry, seed, key), valid, [label])
         return mtry, ev.binary_metrics(scored, label, "pred").first()["f1"] or 0.0
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:

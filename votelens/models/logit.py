@@ -4,28 +4,27 @@ A search step has many candidate models (the current terms plus or minus one
 feature).  They are fitted together: every Newton iteration is one pass over
 the cached training rows, in which each partition computes, for every
 candidate, its partial ``X'WX``, score vector ``X'(y - mu)`` and deviance with
-NumPy on Arrow batches.  Spark sums those partials (a partial-then-final
-aggregation of at most ``candidates * (p^2 + p + 1)`` numbers per task), and
-only the summed, model-sized matrices reach the driver for the Newton update.
+NumPy on Arrow batches.  Spark sums those partials, and only the summed,
+model-sized matrices reach the driver for the Newton update.
 Scoring is a built-in Spark expression of the fitted coefficients.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from votelens.operators.shipping import ship_package
-
-ship_package()
+from votelens.operators.sums import matrix, sum_arrays
 
 INTERCEPT = "(Intercept)"
+SEARCH_GAIN = 1e-6  # deviance to which candidates of a search are fitted; the last model is fitted fully
 
 
 @dataclass
@@ -50,61 +49,48 @@ class LogitFit:
     def aic(self) -> float:
         return self.deviance + 2 * self.k
 
-    def linear(self) -> Column:
+    def probability(self, column: Callable[[str], Column] = F.col) -> Column:
+        """The model as an expression; ``column`` gives that of each term."""
         eta = F.lit(float(self.coef[0]))
         for t, b in zip(self.terms, self.coef[1:]):
-            eta = eta + F.lit(float(b)) * F.col(t)
-        return eta
-
-    def probability(self) -> Column:
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.linear()))
+            eta = eta + F.lit(float(b)) * column(t)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
 def _partials(features: list[str], label: str, models: list[tuple[list[int], np.ndarray]]):
-    """The per-partition function: partial sums for every candidate model."""
-
-    def run(batches):
-        acc = [None] * len(models)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x_all = pdf[features].to_numpy(dtype=float)
-            y = pdf[label].to_numpy(dtype=float)
-            ones = np.ones((len(pdf), 1))
-            for m, (idx, beta) in enumerate(models):
-                x = np.hstack([ones, x_all[:, idx]]) if idx else ones
-                eta = np.clip(x @ beta, -700, 700)
-                mu = 1.0 / (1.0 + np.exp(-eta))
-                w = mu * (1 - mu)
-                h = (x * w[:, None]).T @ x
-                g = x.T @ (y - mu)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    ll = np.where(y > 0.5, np.log(np.maximum(mu, 1e-300)), np.log(np.maximum(1 - mu, 1e-300)))
-                dev = -2.0 * ll.sum()
-                part = np.concatenate([h.ravel(), g, [dev, len(pdf)]])
-                acc[m] = part if acc[m] is None else acc[m] + part
-        rows = []
-        for m, part in enumerate(acc):
-            if part is not None:
-                rows.append(pd.DataFrame({"model": m, "pos": np.arange(len(part)), "value": part}))
-        if rows:
-            yield pd.concat(rows, ignore_index=True)
+    """For every candidate model ``X'WX``, the score vector, the deviance and the row count of a batch, end to end."""
+
+    def run(batch: pa.RecordBatch) -> np.ndarray:
+        x_all, y = matrix(batch, features), matrix(batch, [label])[:, 0]
+        whole = np.isfinite(x_all).all(axis=1) & np.isfinite(y)
+        x_all, y = np.column_stack([np.ones(whole.sum()), x_all[whole]]), y[whole]
+        parts = []
+        for idx, beta in models:
+            x = x_all[:, [0, *(i + 1 for i in idx)]]
+            mu = 1.0 / (1.0 + np.exp(-np.clip(x @ beta, -700, 700)))
+            h = (x * (mu * (1 - mu))[:, None]).T @ x
+            ll = np.log(np.maximum(np.where(y > 0.5, mu, 1 - mu), 1e-300))
+            parts += [h.ravel(), x.T @ (y - mu), [-2.0 * ll.sum(), len(y)]]
+        return np.concatenate(parts)
 
     return run
 
 
 def fit_many(train: DataFrame, features: Sequence[str], label: str, candidates: Sequence[Sequence[str]],
              start: Sequence[np.ndarray | None] | None = None, max_iter: int = 50,
-             tol: float = 1e-10) -> list[LogitFit]:
+             tol: float = 1e-10, gain: float = 0.0) -> list[LogitFit]:
     """Fit several logistic models (each a subset of ``features``) on the same rows by IRLS.
 
-    ``train`` should be cached or checkpointed; every iteration reads it once.
+    Rows with a missing value are left out.  ``train`` should be cached or checkpointed; every
+    iteration reads it once.  A model is also done once its next step is expected to lower the deviance
+    by less than ``gain``; it still takes that step.
     """
     features = list(features)
     pos_of = {f: i for i, f in enumerate(features)}
     cands = [list(c) for c in candidates]
     betas = [np.asarray(s, dtype=float) if s is not None else np.zeros(len(c) + 1)
              for c, s in zip(cands, start or [None] * len(cands))]
+    warm = [bool(np.any(b)) for b in betas]
     done = [False] * len(cands)
     settled = [False] * len(cands)
     last_dev = [math.inf] * len(cands)
@@ -119,14 +105,10 @@ def fit_many(train: DataFrame, features: Sequence[str], label: str, candidates:
         if not active:
             break
         models = [([pos_of[f] for f in cands[i]], betas[i]) for i in active]
-        sums = (rows.mapInPandas(_partials(features, label, models), "model int, pos int, value double")
-                .groupBy("model", "pos").agg(F.sum("value").alias("value")).collect())
-        by_model: dict[int, dict[int, float]] = {}
-        for r in sums:
-            by_model.setdefault(r["model"], {})[r["pos"]] = math.nan if r["value"] is None else r["value"]
-        for m, i in enumerate(active):
+        sizes = [(len(cands[i]) + 1) * (len(cands[i]) + 2) + 2 for i in active]
+        sums = sum_arrays(rows, _partials(features, label, models), sum(sizes))
+        for i, vec in zip(active, np.split(sums, np.cumsum(sizes)[:-1])):
             p = len(cands[i]) + 1
-            vec = np.array([by_model.get(m, {}).get(j, math.nan) for j in range(p * p + p + 2)], dtype=float)
             h = vec[: p * p].reshape(p, p)
             g = vec[p * p: p * p + p]
             dev, n = vec[-2], vec[-1]
@@ -135,6 +117,10 @@ def fit_many(train: DataFrame, features: Sequence[str], label: str, candidates:
             # Step halving, as in the usual IRLS: a step that raises the deviance
             # (or overflows) is halved back towards the last accepted point.
             if not np.isfinite(dev) or not np.all(np.isfinite(h)) or dev > last_dev[i] + 1e-9 * (abs(dev) + 1):
+                if warm[i]:  # the given start was too far off to be of use
+                    warm[i], last_dev[i] = False, math.inf
+                    betas[i] = accepted[i] = np.zeros(p)
+                    continue
                 halvings[i] += 1
                 if halvings[i] > 30 or iters[i] > max_iter + 30:
                     betas[i] = accepted[i]
@@ -152,11 +138,14 @@ def fit_many(train: DataFrame, features: Sequence[str], label: str, candidates:
             accepted[i] = betas[i].copy()
             last_dev[i] = dev
             settled[i] = bool(converged)
-            step = inv @ g if np.all(np.isfinite(inv)) else np.full(len(g), np.nan)
+            with np.errstate(over="ignore", invalid="ignore"):
+                step = inv @ g if np.all(np.isfinite(inv)) else np.full(len(g), np.nan)
             if converged or iters[i] >= max_iter or not np.all(np.isfinite(step)):
                 done[i] = True
                 continue
             betas[i] = betas[i] + step
+            if abs(g @ step) < gain:
+                done[i] = settled[i] = True
     fits = []
     for i, c in enumerate(cands):
         separated = bool(np.max(np.abs(betas[i])) > 1e3) or last_dev[i] < 1e-6
@@ -209,7 +198,7 @@ def bic_search(train: DataFrame, features: Sequence[str], label: str, direction:
                 moves.append(("-" + f, terms, start))
         if not moves:
             break
-        fits = fit_many(train, features, label, [m[1] for m in moves], [m[2] for m in moves])
+        fits = fit_many(train, features, label, [m[1] for m in moves], [m[2] for m in moves], gain=SEARCH_GAIN)
         order = {f: i for i, f in enumerate(features)}
         best = min(range(len(moves)), key=lambda i: (fits[i].bic(), order[moves[i][0][1:]]))
         if not fits[best].bic() < steps[-1].bic:
@@ -217,7 +206,7 @@ def bic_search(train: DataFrame, features: Sequence[str], label: str, direction:
         fit = fits[best]
         current = moves[best][1]
         steps.append(SearchStep(len(steps), moves[best][0], fit.bic(), list(current)))
-    return steps, fit
+    return steps, fit_many(train, features, label, [current], [fit.coef])[0]
 
 
 def null_deviance(train: DataFrame, label: str) -> float:

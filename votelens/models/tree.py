@@ -1,20 +1,18 @@
-"""Classification trees: MLlib growth, a node table, cost-complexity pruning.
+"""Classification trees: MLlib growth, a node table, scores of pruned trees.
 
 Growth is Spark MLlib's distributed ``DecisionTreeClassifier`` (Gini, binary
 splits on binned thresholds).  Its node table comes from the saved model's
 Parquet data.  MLlib has no minimum size to split a node, so splits of nodes
 under ``min_split`` rows are collapsed afterwards.
 
-Pruning follows the weakest-link rule: repeatedly collapse the internal nodes
-whose ``(leaf error - subtree error) / ((leaves - 1) * root error)`` is
-smallest.  Validation rows are scored once (MLlib's leaf index); their counts
-per leaf, one row per leaf and class, are all that pruning needs to compare
-every subtree.
+Validation rows are scored once (MLlib's leaf index); their counts per leaf and class are all
+that pruning needs to compare every subtree.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from votelens.models.pruning import Pruning
 from votelens.sources.stages import checkpoint_root
 
 
@@ -115,186 +114,30 @@ def _drop_subtree(nodes: dict, nid: int) -> None:
         _drop_subtree(nodes, node["right"])
 
 
-def leaf_error(n: np.ndarray, n1: np.ndarray) -> np.ndarray:
-    return np.minimum(n1, n - n1)
+def leaf_counts(tree: GrownTree, rows: DataFrame, label: str) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of class 0 and of class 1 at each node of the table, counted at the full tree's leaves."""
+    scored = tree.model.transform(assemble(rows, tree.features))
+    counts = scored.groupBy("_leaf", label).agg(F.count(F.lit(1)).alias("rows")).collect()
+    place = {node: i for i, node in enumerate(tree.nodes["node_id"])}
+    found = np.zeros((2, len(place)))
+    for r in counts:
+        found[int(r[label]), place[tree.leaf_of_mllib[int(r["_leaf"])]]] += r["rows"]
+    return found[0], found[1]
 
 
 @dataclass
-class Subtree:
-    k: int
-    cp: float
-    leaves: set          # frontier node ids (leaves of the pruned tree)
-    rel_error: float
-
-
-def complexity_path(nodes: pd.DataFrame) -> list[Subtree]:
-    """The nested weakest-link subtrees, from the full tree to the root alone."""
-    t = nodes.set_index("node_id")
-    children = {i: (int(r["left"]), int(r["right"])) for i, r in t.iterrows() if not r["is_leaf"]}
-    err = {i: float(min(r["n1"], r["n"] - r["n1"])) for i, r in t.iterrows()}
-    root = int(t.index[t["parent_id"].isna()][0])
-    root_err = err[root]
-    collapsed: set = set()
-
-    def frontier(i):
-        if i in collapsed or i not in children:
-            return [i]
-        a, b = children[i]
-        return frontier(a) + frontier(b)
-
-    def internal_nodes(i, out):
-        if i in collapsed or i not in children:
-            return out
-        out.append(i)
-        a, b = children[i]
-        internal_nodes(a, out)
-        internal_nodes(b, out)
-        return out
-
-    def total_error(leaves):
-        return sum(err[x] for x in leaves)
-
-    leaves = frontier(root)
-    path = [Subtree(0, 0.0, set(leaves), total_error(leaves) / root_err if root_err > 0 else 0.0)]
-    while True:
-        inner = internal_nodes(root, [])
-        if not inner:
-            break
-        gs = {}
-        for i in inner:
-            sub = frontier(i)
-            denom = (len(sub) - 1) * root_err
-            gs[i] = (err[i] - total_error(sub)) / denom if denom > 0 else 0.0
-        gmin = min(gs.values())
-        tol = 1e-12 * max(1.0, abs(gmin))
-        for i, g in gs.items():
-            if g <= gmin + tol:
-                collapsed.add(i)
-        leaves = frontier(root)
-        path.append(Subtree(len(path), gmin, set(leaves),
-                            total_error(leaves) / root_err if root_err > 0 else 0.0))
-    return path
-
-
-def frontier_map(nodes: pd.DataFrame, sub: Subtree) -> dict:
-    """Leaf of the full tree -> the leaf of ``sub`` that contains it."""
-    parent = dict(zip(nodes["node_id"], nodes["parent_id"]))
-    out = {}
-    for leaf in nodes.loc[nodes["is_leaf"], "node_id"]:
-        cur, found = leaf, leaf
-        while cur is not None and not pd.isna(cur):
-            if cur in sub.leaves:
-                found = cur
-            cur = parent.get(cur)
-        out[int(leaf)] = int(found)
-    return out
-
-
-def valid_leaf_counts(tree: GrownTree, valid: DataFrame, label: str) -> pd.DataFrame:
-    """Validation rows per (full-tree leaf, class): one scoring pass, model-sized result."""
-    scored = tree.model.transform(assemble(valid, tree.features))
-    counts = scored.groupBy("_leaf", label).agg(F.count(F.lit(1)).alias("rows")).toPandas()
-    counts["leaf"] = counts["_leaf"].astype(int).map(tree.leaf_of_mllib)
-    return counts.groupby(["leaf", label], as_index=False)["rows"].sum()
-
-
-def prune_by_error(tree: GrownTree, path: list[Subtree], counts: pd.DataFrame, label: str):
-    """Per subtree: leaves and validation error at n1/n > 0.5; the best (fewest leaves on a tie)."""
-    t = tree.nodes.set_index("node_id")
-    total = counts["rows"].sum()
-    results = []
-    for sub in path:
-        fmap = frontier_map(tree.nodes, sub)
-        pred = {f: int(t.loc[f, "n1"] / t.loc[f, "n"] > 0.5) for f in sub.leaves}
-        wrong = sum(r["rows"] for _, r in counts.iterrows() if pred[fmap[int(r["leaf"])]] != int(r[label]))
-        results.append((sub, len(sub.leaves), wrong / total if total else float("nan")))
-    best = min(results, key=lambda x: (x[2], x[1]))
-    return results, best
-
+class PrunedTree:
+    """A subtree of a grown tree, which scores a row by the share of class 1 in its leaf."""
 
-def gini_importance(nodes: pd.DataFrame, sub: Subtree) -> pd.DataFrame:
-    """Sum of ``n*gini(node) - nL*gini(L) - nR*gini(R)`` by feature over the subtree's splits."""
-    t = nodes.set_index("node_id")
-
-    def g(n, n1):
-        p = n1 / n if n else 0.0
-        return 2 * p * (1 - p)
-
-    imp: dict = {}
-    stack = [int(t.index[t["parent_id"].isna()][0])]
-    while stack:
-        i = stack.pop()
-        r = t.loc[i]
-        if i in sub.leaves or r["is_leaf"]:
-            continue
-        a, b = int(r["left"]), int(r["right"])
-        la, lb = t.loc[a], t.loc[b]
-        dec = r["n"] * g(r["n"], r["n1"]) - la["n"] * g(la["n"], la["n1"]) - lb["n"] * g(lb["n"], lb["n1"])
-        imp[r["feature"]] = imp.get(r["feature"], 0.0) + dec
-        stack += [a, b]
-    return pd.DataFrame({"feature": list(imp), "importance": list(imp.values())})
-
-
-def roc_best_threshold(scores: np.ndarray, pos: np.ndarray, neg: np.ndarray) -> float | None:
-    """Best ROC threshold (nearest the top-left corner, lowest on a tie) from per-score class counts."""
-    order = np.argsort(-scores)
-    s, p, q = scores[order], pos[order], neg[order]
-    P, N = p.sum(), q.sum()
-    if len(s) < 2 or P == 0 or N == 0:
-        return None
-    tp, fp = np.cumsum(p), np.cumsum(q)
-    best = None
-    for i in range(len(s) - 1):
-        thr = (s[i] + s[i + 1]) / 2
-        d = (1 - tp[i] / P) ** 2 + (fp[i] / N) ** 2
-        if best is None or d < best[0] or (d == best[0] and thr < best[1]):
-            best = (d, thr)
-    return best[1]
-
-
-def prune_by_f1(tree: GrownTree, path: list[Subtree], counts: pd.DataFrame, label: str):
-    """Per subtree: its ROC-tuned threshold on leaf scores and the validation F1 at score >= it."""
-    t = tree.nodes.set_index("node_id")
-    out = []
-    for sub in path:
-        fmap = frontier_map(tree.nodes, sub)
-        c = counts.copy()
-        c["front"] = c["leaf"].astype(int).map(fmap)
-        c["score"] = c["front"].map(lambda f: t.loc[f, "n1"] / t.loc[f, "n"])
-        per = c.groupby("score").apply(lambda d: pd.Series({
-            "pos": d.loc[d[label] == 1, "rows"].sum(), "neg": d.loc[d[label] == 0, "rows"].sum()}),
-            include_groups=False).reset_index()
-        thr = roc_best_threshold(per["score"].to_numpy(), per["pos"].to_numpy(), per["neg"].to_numpy())
-        if thr is None or len(sub.leaves) == 1:
-            out.append((sub, len(sub.leaves), thr, 0.0))
-            continue
-        hit = per["score"] >= thr
-        tp = per.loc[hit, "pos"].sum()
-        fp = per.loc[hit, "neg"].sum()
-        fn = per.loc[~hit, "pos"].sum()
-        f1 = 2 * tp / (2 * tp + fp + fn) if (2 * tp + fp + fn) else 0.0
-        out.append((sub, len(sub.leaves), thr, float(f1)))
-    best = max(out, key=lambda x: (x[3], -x[1]))
-    return out, best
-
-
-def leaf_probability_lookup(tree: GrownTree, sub: Subtree) -> dict:
-    """MLlib leaf index -> training share of class 1 in the pruned leaf containing it."""
-    t = tree.nodes.set_index("node_id")
-    fmap = frontier_map(tree.nodes, sub)
-    return {pos: float(t.loc[fmap[nid], "n1"] / t.loc[fmap[nid], "n"]) for pos, nid in tree.leaf_of_mllib.items()}
-
-
-def score_pruned(tree: GrownTree, sub: Subtree, df: DataFrame) -> DataFrame:
-    """Rows of ``df`` with ``prob``: the pruned leaf's training share of class 1.
-
-    The lookup has one entry per leaf, so it is a literal map in the plan.
-    """
-    lookup = leaf_probability_lookup(tree, sub)
-    pairs = []
-    for k, v in lookup.items():
-        pairs += [F.lit(float(k)), F.lit(v)]
-    scored = tree.model.transform(assemble(df, tree.features))
-    return scored.withColumn("prob", F.element_at(F.create_map(*pairs), F.col("_leaf"))).drop(
-        "features", "rawPrediction", "probability", "prediction", "_leaf")
+    grown: GrownTree
+    pruning: Pruning
+    k: int
 
+    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep`` columns and ``prob``; the table of leaves, as large as the tree, is sent to the tasks."""
+        place = {node: i for i, node in enumerate(self.grown.nodes["node_id"])}
+        owner = self.pruning.leaf_above(self.k)
+        leaves = [(float(leaf), float(self.pruning.share[owner[place[node]]])) for leaf, node in self.grown.leaf_of_mllib.items()]
+        lookup = rows.sparkSession.createDataFrame(leaves, "_leaf double, prob double")
+        found = self.grown.model.transform(assemble(rows, self.grown.features))
+        return found.join(F.broadcast(lookup), "_leaf").select(*keep, "prob")

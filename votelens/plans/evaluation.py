@@ -15,7 +15,7 @@ from votelens.operators import evaluation as ev
 from votelens.operators import sampling
 from votelens.operators.aggregates import class_counts as class_counts_of
 from votelens.plans import recipe as R
-from votelens.plans.shared import county_split, county_table, district_table, stand_in_scores
+from votelens.plans.shared import county_split, county_table, district_three_way_split, stand_in_scores
 from votelens.sources.stages import StageStore
 
 LABEL = R.LABEL
@@ -27,9 +27,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = district_table(spark, data_dir)
-    out = sampling.three_way_split(table, ["state", "district"], (0.7, 0.15), R.THREE_WAY_SEED)
-    return out.select("state", "district", "split")
+    return district_three_way_split(spark, data_dir).select("state", "district", "split")
 
 
 def downsample(spark: SparkSession, data_dir: str) -> DataFrame:

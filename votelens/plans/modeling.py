@@ -10,96 +10,68 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votelens.models import bagged_forest, forest, logit, network, tree
+from votelens.models import bagged_forest, forest, logit, network
+from votelens.models.classifier import Classifier
 from votelens.operators import evaluation as ev
 from votelens.operators import sampling
-from votelens.operators import transforms as tf
 from votelens.plans import recipe as R
-from votelens.plans.shared import _memo, county_split, county_table
+from votelens.plans.fits import FOREST_TREES, Fits
+from votelens.plans.shared import county_split, county_table, remember, stored
 from votelens.sources.stages import checkpoint_root
 
 INPUTS = list(R.INPUTS)
 LABEL = R.LABEL
 
 
-def transformed_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """County rows with training-fitted Box-Cox powers applied and the split column."""
-    def build():
-        split = county_split(spark, data_dir)
-        powers = tf.boxcox_fit(split.filter(F.col("split") == "train"), INPUTS)
-        return tf.boxcox_apply(split, powers)
-    return _memo(spark, data_dir, "transformed_split", build)
-
-
-def _train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transformed_split(spark, data_dir).filter(F.col("split") == "train")
+def county_fits(spark: SparkSession, data_dir: str, seed: int = R.SPLIT_SEED, balanced: bool = False) -> Fits:
+    """The classifiers of the county table, for one split; ``balanced`` cuts both classes to equal training rows."""
+    def make() -> Fits:
+        split = county_split(spark, data_dir, seed)
+        if balanced:
+            split = stored(sampling.downsample(split, ["fipscode"], LABEL, seed))
+        return Fits(split, INPUTS, LABEL, "fipscode")
+    return remember(spark, data_dir, ("county_fits", seed, balanced), make)
 
 
 def logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the full logistic model on the 19 transformed inputs."""
-    train = _train(spark, data_dir)
+    train = county_fits(spark, data_dir).transformed.filter(F.col("split") == "train")
     fit = logit.fit_many(train, INPUTS, LABEL, [INPUTS])[0]
     table = logit.coefficient_table(fit, logit.null_deviance(train, LABEL))
     return spark.createDataFrame(table, "term string, estimate double, std_error double, z double, p_value double, "
                                         "deviance double, null_deviance double, aic double, separated boolean")
 
 
-def _search(spark: SparkSession, data_dir: str, direction: str):
-    key = f"search:{direction}"
-    cache = _SEARCHES.setdefault((spark.sparkContext.applicationId, data_dir.rstrip("/")), {})
-    if key not in cache:
-        cache[key] = logit.bic_search(_train(spark, data_dir), INPUTS, LABEL, direction)
-    return cache[key]
-
-
-_SEARCHES: dict = {}
-
-
-def _steps_frame(spark: SparkSession, steps) -> DataFrame:
+def _steps_frame(spark: SparkSession, steps: list[logit.SearchStep]) -> DataFrame:
     rows = [(s.step, s.move, float(s.bic), ",".join(s.terms)) for s in steps]
     return spark.createDataFrame(rows, "step int, move string, bic double, terms string")
 
 
 def stepwise_bic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _steps_frame(spark, _search(spark, data_dir, "both")[0])
+    return _steps_frame(spark, county_fits(spark, data_dir).search("both")[0])
 
 
 def forward_bic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _steps_frame(spark, _search(spark, data_dir, "forward")[0])
+    return _steps_frame(spark, county_fits(spark, data_dir).search("forward")[0])
 
 
 def backward_bic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _steps_frame(spark, _search(spark, data_dir, "backward")[0])
-
-
-SEARCH_ORDER = (("stepwise", "both"), ("forward", "forward"), ("backward", "backward"))
-
-
-def chosen_logit(spark: SparkSession, data_dir: str):
-    """The search whose final model has the lowest validation error at 0.5 (ties: stepwise,
-    forward, backward), with that error."""
-    valid = transformed_split(spark, data_dir).filter(F.col("split") == "valid")
-    fits = {name: _search(spark, data_dir, d)[1] for name, d in SEARCH_ORDER}
-    scored = None
-    for name, fit in fits.items():
-        part = valid.select(F.lit(name).alias("search"), LABEL, ev.classify(fit.probability(), 0.5).alias("pred"))
-        scored = part if scored is None else scored.unionByName(part)
-    errors = {r["search"]: r["error"] for r in ev.error_rate(scored, LABEL, "pred", ["search"]).collect()}
-    order = [name for name, _ in SEARCH_ORDER]
-    best = min(order, key=lambda s: (errors[s], order.index(s)))
-    return best, fits[best], errors[best]
+    return _steps_frame(spark, county_fits(spark, data_dir).search("backward")[0])
 
 
 def logit_choose(spark: SparkSession, data_dir: str) -> DataFrame:
-    name, fit, error = chosen_logit(spark, data_dir)
-    table = logit.coefficient_table(fit, 0.0)
+    """Odds ratios and importance of the terms of the search with the lowest validation error."""
+    fits = county_fits(spark, data_dir)
+    chosen = fits.regression()
+    name = chosen.settings["search"]
+    table = logit.coefficient_table(chosen.model, 0.0)
     table = table[table["term"] != logit.INTERCEPT].copy()
     table["search"] = name
     table["odds_ratio"] = np.exp(table["estimate"].to_numpy(dtype=float))
     table["importance"] = table["z"].abs()
     table = table.sort_values(["importance", "term"], ascending=[False, True])
     table["rank"] = range(1, len(table) + 1)
-    table["valid_error"] = float(error)
+    table["valid_error"] = float(fits.searches_by_error()[name])
     return spark.createDataFrame(
         table[["search", "term", "estimate", "odds_ratio", "importance", "rank", "valid_error"]],
         "search string, term string, estimate double, odds_ratio double, importance double, rank int, "
@@ -107,32 +79,20 @@ def logit_choose(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---- trees ------------------------------------------------------------------------
-
-def _grown(spark: SparkSession, data_dir: str, seed: int = R.SPLIT_SEED, balanced: bool = False):
-    """The grown tree, its pruning path and validation counts per leaf, for one split seed."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), seed, balanced)
-    if key not in _TREES:
-        split = county_split(spark, data_dir, seed)
-        if balanced:
-            kept = sampling.downsample(split.select("fipscode", LABEL, "split"), ["fipscode"], LABEL, seed)
-            split = split.drop("split").join(kept.select("fipscode", "split"), "fipscode")
-        train = split.filter(F.col("split") == "train")
-        valid = split.filter(F.col("split") == "valid")
-        grown = tree.fit_tree(train, INPUTS, LABEL, seed=1)
-        path = tree.complexity_path(grown.nodes)
-        counts = tree.valid_leaf_counts(grown, valid, LABEL)
-        _TREES[key] = (grown, path, counts, valid)
-    return _TREES[key]
-
+def logit_choose_by_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation F1 of the three searches, each at its own tuned threshold, and which is the best."""
+    fits = county_fits(spark, data_dir)
+    chosen = fits.regression(by_f1=True).settings["search"]
+    rows = [(name, ",".join(fits.searched()[name].terms), threshold, f1, name == chosen)
+            for name, (threshold, f1) in fits.searches_by_f1().items()]
+    return spark.createDataFrame(rows, "search string, terms string, threshold double, f1 double, chosen boolean")
 
-_TREES: dict = {}
 
+# ---- trees ------------------------------------------------------------------------
 
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    grown = _grown(spark, data_dir)[0]
-    nodes = grown.nodes[["node_id", "parent_id", "depth", "is_leaf", "n", "n1", "feature", "threshold"]].copy()
-    nodes["parent_id"] = nodes["parent_id"].astype("Int64")
+    """The node table of the unpruned tree."""
+    nodes = county_fits(spark, data_dir).grown()[0].nodes
     rows = [(int(r.node_id), None if pd.isna(r.parent_id) else int(r.parent_id), int(r.depth), bool(r.is_leaf),
              int(r.n), int(r.n1), r.feature, None if pd.isna(r.threshold) else float(r.threshold))
             for r in nodes.itertuples()]
@@ -141,98 +101,87 @@ def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_complexity_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = _grown(spark, data_dir)[1]
-    rows = [(s.k, float(s.cp), len(s.leaves) - 1, float(s.rel_error)) for s in path]
+    """Penalty, splits and relative training error of the nested subtrees."""
+    path = county_fits(spark, data_dir).grown()[1]
+    rows = [(k, float(cp), int(leaves) - 1, float(error))
+            for k, (cp, leaves, error) in enumerate(zip(path.cp, path.leaves, path.rel_error))]
     return spark.createDataFrame(rows, "k int, cp double, nsplit int, rel_error double")
 
 
+def tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-fold cross-validated error of each subtree, relative to that of the root, with its standard error."""
+    fits = county_fits(spark, data_dir)
+    path = fits.grown()[1]
+    n, root = path.n[path.levels[0][0]], path.root_error
+    rows = [(k, errors, errors / root if root else None, float(np.sqrt(errors * (1 - errors / n)) / root) if root else None)
+            for k, errors in enumerate(fits.tree_cross_validation())]
+    return spark.createDataFrame(rows, "k int, errors long, xerror double, xstd double")
+
+
 def tree_prune(spark: SparkSession, data_dir: str) -> DataFrame:
-    grown, path, counts, _ = _grown(spark, data_dir)
-    _, (sub, leaves, err) = tree.prune_by_error(grown, path, counts, LABEL)
-    imp = tree.gini_importance(grown.nodes, sub)
-    rows = [(r.feature, sub.k, leaves, float(err), float(r.importance)) for r in imp.itertuples()]
+    """Size, validation error and importance of the inputs of the subtree with the lowest error."""
+    fits = county_fits(spark, data_dir)
+    choice = fits.pruned()
+    rows = [(name, choice.k, choice.leaves, choice.score, float(share)) for name, share in fits.grown()[1].importance(choice.k).items()]
     return spark.createDataFrame(rows, "feature string, k int, leaves int, valid_error double, importance double")
 
 
 def tree_prune_by_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    grown, path, counts, _ = _grown(spark, data_dir)
-    results, best = tree.prune_by_f1(grown, path, counts, LABEL)
-    rows = [(s.k, n, None if thr is None else float(thr), float(f1), s.k == best[0].k)
-            for s, n, thr, f1 in results]
+    """Validation F1 of every subtree at its own tuned threshold, and which is the best."""
+    found, best = county_fits(spark, data_dir).pruned_by_f1()
+    rows = [(c.k, c.leaves, c.threshold, c.score, c.k == best.k) for c in found]
     return spark.createDataFrame(rows, "k int, leaves int, threshold double, f1 double, chosen boolean")
 
 
+def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pruned tree as one rule per leaf, with the training and validation rows that meet it."""
+    fits = county_fits(spark, data_dir)
+    _, pruning, (zeros, ones) = fits.grown()
+    nodes = pruning.nodes
+    zeros, ones = pruning.totals(zeros), pruning.totals(ones)
+    rows = []
+    for leaf in pruning.leaves_of(fits.pruned().k):
+        conditions, at = [], leaf
+        while (above := pruning.parent[at]) >= 0:
+            sign = "<=" if pruning.left[above] == at else ">"
+            conditions.append(f"{nodes['feature'][above]} {sign} {float(nodes['threshold'][above])!r}")
+            at = above
+        pred = int(pruning.share[leaf] > 0.5)
+        rows.append((int(nodes["node_id"][leaf]), " and ".join(reversed(conditions)) or "true", int(pruning.n[leaf]), int(pruning.n1[leaf]),
+                     pred, int(zeros[leaf] + ones[leaf]), int(zeros[leaf] if pred else ones[leaf])))
+    return spark.createDataFrame(rows, "node_id int, rule string, n long, n1 long, pred int, valid_rows long, valid_errors long")
+
+
 def tree_stability(spark: SparkSession, data_dir: str, runs: int = 10) -> DataFrame:
     """Ten fresh splits of the downsampled, pruned tree: validation metrics and leaves per run."""
-    parts = []
+    rows = []
     for run in range(1, runs + 1):
-        seed = R.SPLIT_SEED + run
-        grown, path, counts, valid = _grown(spark, data_dir, seed, balanced=True)
-        _, (sub, leaves, _) = tree.prune_by_error(grown, path, counts, LABEL)
-        scored = tree.score_pruned(grown, sub, valid).withColumn("pred", ev.classify("prob", 0.5))
-        m = ev.binary_metrics(scored, LABEL, "pred")
-        long = ev.metrics_long(m.withColumn("leaves", F.lit(float(leaves))), [],
-                               list(ev.METRICS) + ["leaves"])
-        parts.append(long.select(F.lit(run).alias("run"), "metric", F.col("value").cast("double")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        fits = county_fits(spark, data_dir, R.SPLIT_SEED + run, balanced=True)
+        chosen = fits.tree()
+        metrics = ev.binary_metrics(chosen.score(fits.valid, [LABEL]), LABEL, "pred").first()
+        rows += [(run, name, metrics[name]) for name in ev.METRICS] + [(run, "leaves", float(chosen.settings["leaves"]))]
+    return spark.createDataFrame(rows, "run int, metric string, value double")
 
 
 # ---- forests ----------------------------------------------------------------------
 
-FOREST_TREES = 500
-TUNE_GRID = tuple(range(2, 11))
-
-
-def _forest_frames(spark: SparkSession, data_dir: str, seed: int = R.SPLIT_SEED):
-    split = county_split(spark, data_dir, seed)
-    return split.filter(F.col("split") == "train"), split.filter(F.col("split") == "valid")
-
-
-def _fitted_forest(spark: SparkSession, data_dir: str):
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), "forest_fit")
-    if key not in _FORESTS:
-        train, _ = _forest_frames(spark, data_dir)
-        _FORESTS[key] = forest.fit_forest(train, INPUTS, LABEL, FOREST_TREES, 4, seed=1)
-    return _FORESTS[key]
-
-
-_FORESTS: dict = {}
-
-
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 500-tree forest with 4 inputs per split, scored on the validation rows."""
-    _, valid = _forest_frames(spark, data_dir)
-    return forest.score(_fitted_forest(spark, data_dir), valid, ["fipscode", LABEL])
-
-
-def _tuned(spark: SparkSession, data_dir: str, seed: int = R.SPLIT_SEED, grid=TUNE_GRID, trees=FOREST_TREES):
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), "tune", seed, tuple(grid), trees)
-    if key not in _FORESTS:
-        train, valid = _forest_frames(spark, data_dir, seed)
-        _FORESTS[key] = forest.tune_mtry(train, valid, INPUTS, LABEL, grid, trees)
-    return _FORESTS[key]
+    fits = county_fits(spark, data_dir)
+    return forest.score(fits.fit_forest(FOREST_TREES, 4), fits.valid, ["fipscode", LABEL])
 
 
 def forest_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation F1 of a 500-tree forest for each number of inputs per split, and the chosen number."""
-    results, best = _tuned(spark, data_dir)
+    results, best = county_fits(spark, data_dir).tuned()
     rows = [(m, float(f1), m == best) for m, f1 in results]
     return spark.createDataFrame(rows, "mtry int, f1 double, chosen boolean")
 
 
-def balanced_scores(spark: SparkSession, data_dir: str, mtry: int, seed: int = R.SPLIT_SEED) -> DataFrame:
-    """Validation rows scored by a forest whose trees each draw as many rows of one class as of the other."""
-    train, valid = _forest_frames(spark, data_dir, seed)
-    model = forest.fit_forest(train, INPUTS, LABEL, FOREST_TREES, mtry, seed=1, balanced=True)
-    return forest.score(model, valid, ["fipscode", LABEL])
-
-
 def forest_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class-balanced forest with the tuned number of inputs per split, scored on the validation rows."""
-    return balanced_scores(spark, data_dir, _tuned(spark, data_dir)[1])
+    fits = county_fits(spark, data_dir)
+    return fits.forest(balanced=True).score(fits.valid, ["fipscode", LABEL])
 
 
 def forest_importance(spark: SparkSession, data_dir: str, trees: int = 1000) -> DataFrame:
@@ -255,14 +204,14 @@ def forest_importance(spark: SparkSession, data_dir: str, trees: int = 1000) ->
 def forest_oob(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES) -> DataFrame:
     """Out-of-bag confusion counts and error of a 500-tree forest (4 inputs per split, grown
     until pure) as trees are added, each training row voted on only by trees that left it out."""
-    train, _ = _forest_frames(spark, data_dir)
+    train = county_fits(spark, data_dir).train
     grown = bagged_forest.BaggedForest(spark, INPUTS, LABEL, "fipscode", trees=trees, mtry=4, seed=1).fit(train)
     return bagged_forest.oob_curve(spark, grown.votes, "fipscode", trees)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the county table with the forest in memory and with the same forest saved and reloaded."""
-    model = _fitted_forest(spark, data_dir)
+    model = county_fits(spark, data_dir).fit_forest(FOREST_TREES, 4)
     path = f"{checkpoint_root(spark)}/votelens-models/forest-{uuid.uuid4().hex}"
     model.save(spark, path)
     reloaded = forest.Forest.load(spark, path, INPUTS)
@@ -277,32 +226,31 @@ def forest_stability(spark: SparkSession, data_dir: str, runs: int = 10) -> Data
     forest with the chosen mtry, and report its validation metrics and mtry."""
     rows = []
     for run in range(1, runs + 1):
-        seed = R.SPLIT_SEED + run
-        _, mtry = _tuned(spark, data_dir, seed, grid=tuple(range(2, 8)), trees=1000)
-        metrics = ev.binary_metrics(balanced_scores(spark, data_dir, mtry, seed), LABEL, "pred").first()
+        fits = county_fits(spark, data_dir, R.SPLIT_SEED + run)
+        mtry = fits.tuned(range(2, 8), trees=1000)[1]
+        scored = forest.score(fits.fit_forest(FOREST_TREES, mtry, balanced=True), fits.valid, [LABEL])
+        metrics = ev.binary_metrics(scored, LABEL, "pred").first()
         rows += [(run, name, metrics[name]) for name in ev.METRICS] + [(run, "mtry", float(mtry))]
     return spark.createDataFrame(rows, "run int, metric string, value double")
 
 
 # ---- network ----------------------------------------------------------------------
 
-def network_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Backward-selected inputs after Box-Cox, standardised by training means and sds, with the split."""
-    terms = _search(spark, data_dir, "backward")[1].terms or INPUTS
-    rows = transformed_split(spark, data_dir)
-    scaled = tf.standardize(rows, terms, fit_on=F.col("split") == "train")
-    return scaled.select("fipscode", LABEL, "split", *terms), terms
-
-
 def network_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, terms = network_frame(spark, data_dir)
-    model = network.fit_network(rows.filter(F.col("split") == "train"), terms, LABEL, iterations=40)
-    return network.score(model, rows.filter(F.col("split") == "valid"), ["fipscode", LABEL])
+    """Validation rows scored by the network after the last training round."""
+    fits = county_fits(spark, data_dir)
+    return fits.network(best=False).score(fits.valid, ["fipscode", LABEL])
 
 
 def network_best_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, terms = network_frame(spark, data_dir)
-    history, kept, _ = network.training_history(rows, terms, LABEL, rounds=40)
-    data = [(r, *(None if v is None else float(v) for v in vals), r == kept) for r, *vals in history]
-    return spark.createDataFrame(data, "round int, loss double, accuracy double, val_loss double, "
+    """The training history; the network of the best round is saved, reloaded and measured again."""
+    fits = county_fits(spark, data_dir)
+    history = fits.network_rounds()[1]
+    kept = network.best_round(history)
+    path = f"{checkpoint_root(spark)}/votelens-models/network-{uuid.uuid4().hex}"
+    fits.network().save(spark, path)
+    wrong = F.avg((F.coalesce("pred", F.lit(0)) != F.col(LABEL)).cast("int"))
+    error = Classifier.load(spark, path).score(fits.valid, [LABEL]).agg(wrong).first()[0]
+    rows = [(r.number, r.loss, r.accuracy, r.val_loss, 1 - error if r is kept else r.val_accuracy, r is kept) for r in history]
+    return spark.createDataFrame(rows, "round int, loss double, accuracy double, val_loss double, "
                                        "val_accuracy double, kept boolean")

@@ -77,6 +77,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(jpath).isDirectory()
 
 
+def file_version(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """When a file or folder last changed, its bytes and its number of files; None if it is missing."""
+    jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    content = fs.getContentSummary(jpath)
+    return fs.getFileStatus(jpath).getModificationTime(), content.getLength(), content.getFileCount()
+
+
 def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
     jpath, fs = _fs(spark, table_path)
