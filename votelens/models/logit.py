@@ -136,6 +136,9 @@ def fit_many(train: DataFrame, features: Sequence[str], label: str, candidates:
             covs[i] = inv
             converged = abs(dev - last_dev[i]) / (abs(dev) + 0.1) < tol
             accepted[i] = betas[i].copy()
+            if dev < 2 * math.log(2):  # every row is on its side of one half, so the deviance can be brought to 0
+                last_dev[i], done[i] = 0.0, True
+                continue
             last_dev[i] = dev
             settled[i] = bool(converged)
             with np.errstate(over="ignore", invalid="ignore"):
