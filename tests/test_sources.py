@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from votelens.operators.stats import density_curve
-from votelens.plans.preparation import district_margins
+from votelens.plans.preparation import district_margins, ingest_csv_returns
 from votelens.sources import census
-from votelens.sources.returns import read_raw_returns_csv
+from votelens.sources.returns import quarantine_returns, read_raw_returns_csv
 from votelens.streaming.returns_stream import returns_stream_shares
 
 
@@ -20,11 +20,31 @@ def test_stream_reads_a_folder_of_part_files(spark, small_dir, tmp_path):
         assert sorted(map(repr, got.select(*district_margins(spark, small_dir).columns).collect())) == expected
 
 
-def test_csv_without_report_times(spark, tmp_path):
-    path = tmp_path / "returns.csv"
-    path.write_text("state,county,fipscode,fipscode2,office,district,total.votes,dem,rep,other\nQN,Made Up,010000001,,US House,1,10,6,.,1\n")
-    row = read_raw_returns_csv(spark, str(path)).first()
-    assert (row.total_votes, row.rep, row.reported_at) == ("10", ".", None)
+HEADER = "state,county,fipscode,fipscode2,office,district,total.votes,dem,rep,other\n"
+
+
+def test_csv_files(spark, tmp_path):
+    """Made-up records with every kind of quoting, in one file and in a folder of two."""
+    records = [
+        '"QN","Made, Up",010000001,,US House,1, 10,6,.,1\n',
+        '"QN","Two ""Names"" \\ Ñuñez",010000002,,US House,1,10,6,3,\n',
+        '"QN","Line\nbreak",010000003,,US House,AL,NA,?,3,""\n',
+        "QN,Word,010000004,,US House,2,ten,1,1,1\n",
+        "QN,Short,010000005,,US House\n",
+    ]
+    (tmp_path / "one.csv").write_text(HEADER + "".join(records))
+    (tmp_path / "folder").mkdir()
+    (tmp_path / "folder" / "a.csv").write_text(HEADER + "".join(records[:2]))
+    (tmp_path / "folder" / "b.csv").write_text(HEADER + "".join(records[2:]))
+    expected = {
+        ("QN", "Made, Up", "010000001", None, "US House", "1", 10, 6, None, 1),
+        ("QN", 'Two "Names" \\ Ñuñez', "010000002", None, "US House", "1", 10, 6, 3, None),
+        ("QN", "Line\nbreak", "010000003", None, "US House", "AL", None, None, 3, None),
+    }
+    for name in ("one.csv", "folder"):
+        assert set(map(tuple, ingest_csv_returns(spark, str(tmp_path / name)).collect())) == expected
+        reasons = sorted(r.reason for r in quarantine_returns(read_raw_returns_csv(spark, str(tmp_path / name))).collect())
+        assert len(reasons) == 2 and "total_votes" in reasons[0] and "Short" in reasons[1]
 
 
 def test_areas_without_the_cells_stay(spark):

@@ -198,6 +198,14 @@ def ingest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.write("typed_returns", study.typed_returns)
 
 
+def ingest_csv_returns(spark: SparkSession, path: str) -> DataFrame:
+    """Typed returns from CSV files without report times; records that cannot be typed go to the quarantine stage."""
+    raw = returns.read_raw_returns_csv(spark, path)
+    stages = StageStore(spark, path)
+    stages.write("returns_quarantine", returns.quarantine_returns(raw))
+    return stages.write("typed_returns", returns.type_returns(raw).drop(returns.TIME_COLUMN))
+
+
 def latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current row per reporting unit, merged into the stored current-returns table."""
     return upsert_feed(spark, data_dir, Study(spark, data_dir).typed_returns)

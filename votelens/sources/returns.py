@@ -19,7 +19,9 @@ from votelens.functions.expressions import null_tokens_to_null, strip, whole_num
 
 TEXT_COLUMNS = ("state", "county", "fipscode", "fipscode2", "office", "district")
 COUNT_COLUMNS = ("total_votes", "dem", "rep", "other")
+CSV_COUNT_COLUMNS = ("total.votes", "dem", "rep", "other")  # as the original files name them
 TIME_COLUMN = "reported_at"
+BROKEN_COLUMN = "broken_record"  # only in feeds read from text files
 
 # Text values the feed uses for a missing value, after trimming.
 NULL_TOKENS = (".", "NA", "?", "")
@@ -46,23 +48,19 @@ def read_raw_returns(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw_returns_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the feed as a CSV file with a header.
+    """Read the feed's original layout: a CSV file, or a folder of them, each with a header line.
 
-    Columns are read as text (the header may spell the total ``total.votes``)
-    and typing is left to :func:`type_returns`, because Spark's ``nullValue``
-    accepts a single token only.
+    The layout has no report time and calls the total ``total.votes``.  All columns are read as text
+    under the declared schema; typing is left to :func:`type_returns`, because Spark's ``nullValue``
+    accepts a single token only.  Quoted fields may hold commas, doubled quotes, backslashes and line
+    breaks, for which a file is read as a whole by one task, so a large feed should come in several files.
+    A record with more or fewer fields than the layout is kept as text in ``broken_record``.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    raw = raw.withColumnsRenamed({c: c.replace(".", "_") for c in raw.columns if "." in c})
-    if TIME_COLUMN not in raw.columns:  # a feed of final counts does not say when it was sent
-        raw = raw.withColumn(TIME_COLUMN, F.lit(None))
-    missing = [f.name for f in RAW_RETURNS_SCHEMA.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"returns file lacks columns {missing}")
-    return raw.select(
-        *[F.col(c).cast("string") for c in TEXT_COLUMNS + COUNT_COLUMNS],
-        F.col(TIME_COLUMN).cast("timestamp"),
-    )
+    layout = T.StructType([T.StructField(c, T.StringType()) for c in (*TEXT_COLUMNS, *CSV_COUNT_COLUMNS, BROKEN_COLUMN)])
+    raw = spark.read.csv(path, layout, header=True, enforceSchema=False, multiLine=True, quote='"', escape='"',
+                         mode="PERMISSIVE", columnNameOfCorruptRecord=BROKEN_COLUMN, maxCharsPerColumn=-1)
+    counts = [F.col(f"`{c}`").alias(name) for c, name in zip(CSV_COUNT_COLUMNS, COUNT_COLUMNS)]
+    return raw.select(*TEXT_COLUMNS, *counts, F.lit(None).cast("timestamp").alias(TIME_COLUMN), BROKEN_COLUMN)
 
 
 def _clean_text(c: str, tokens: Sequence[str]) -> Column:
@@ -76,17 +74,17 @@ def _untyped(c: str, tokens: Sequence[str]) -> Column:
     return text.isNotNull() & (~whole_number(text) | number.isNull())
 
 
-def _typing_failure(tokens: Sequence[str]) -> Column:
+def _typing_failure(raw: DataFrame, tokens: Sequence[str]) -> Column:
+    """Why a row cannot be typed, empty if it can."""
     reasons = [F.when(_untyped(c, tokens), F.lit(f"{c} is not a whole number")) for c in COUNT_COLUMNS]
+    if BROKEN_COLUMN in raw.columns:
+        reasons.append(F.when(F.col(BROKEN_COLUMN).isNotNull(), F.concat(F.lit("wrong number of fields: "), F.col(BROKEN_COLUMN))))
     return F.concat_ws("; ", *reasons)
 
 
 def type_returns(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Typed rows of the feed; rows that fail typing are left out (see :func:`quarantine_returns`)."""
-    failed = F.lit(False)
-    for c in COUNT_COLUMNS:
-        failed = failed | _untyped(c, null_tokens)
-    return raw.filter(~failed).select(
+    return raw.filter(_typing_failure(raw, null_tokens) == "").select(
         *[_clean_text(c, null_tokens).alias(c) for c in TEXT_COLUMNS],
         *[_clean_text(c, null_tokens).try_cast("long").alias(c) for c in COUNT_COLUMNS],
         F.col(TIME_COLUMN),
@@ -95,7 +93,7 @@ def type_returns(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> Da
 
 def quarantine_returns(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Rows of the feed whose counts cannot be typed, with raw values and the reason."""
-    reason = _typing_failure(null_tokens)
+    reason = _typing_failure(raw, null_tokens)
     return raw.withColumn("reason", reason).filter(F.col("reason") != "").select(
         *[f.name for f in QUARANTINE_SCHEMA.fields]
     )
