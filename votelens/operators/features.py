@@ -36,12 +36,13 @@ def area_features(
     """One row per area of ``geography`` present in the survey, with the spec's features,
     ``rural_prop`` (rural over total population) and ``density`` (people per square mile).
 
-    A missing, NULL or NaN cell or a zero denominator makes a feature NULL;
+    A missing, NULL or NaN cell or a zero denominator makes a feature NULL, so an area
+    with none of the cells has only NULL features;
     exact repeated rows count once.
     """
     cells = spec_cells(spec)
     geo = F.col("geography") == F.lit(geography)
-    s = survey.filter(geo & (F.col("year") == survey_year) & F.col("variable").isin(*cells)).select(
+    s = survey.filter(geo & (F.col("year") == survey_year)).select(
         "geoid", "name", "variable", F.col("estimate").alias("value"), F.lit(_SURVEY).alias("src")
     )
     c = counts.filter(
@@ -62,7 +63,7 @@ def area_features(
     gathered = long.groupBy("geoid").agg(
         F.max((F.col("src") == _SURVEY).cast("int")).alias("_in_survey"),
         F.max(F.when(F.col("src") == _SURVEY, F.col("name"))).alias("name"),
-        F.collect_list(F.when(F.col("src") == _SURVEY, F.struct("variable", "value"))).alias("_cells"),
+        F.collect_list(F.when((F.col("src") == _SURVEY) & F.col("variable").isin(*cells), F.struct("variable", "value"))).alias("_cells"),
         pick(_COUNTS, total_cell).alias("_total"),
         pick(_COUNTS, rural_cell).alias("_rural"),
         pick(_AREAS, "aland").alias("_aland"),

@@ -9,8 +9,8 @@ Selection works in three steps:
 1. approximate bucket bounds per group (``percentile_approx``), and the rows'
    counts per (group, bucket) with each bucket's starting rank;
 2. the buckets holding the wanted ranks;
-3. an exact rank only for the rows of those buckets, by a window partitioned
-   by (group, bucket).
+3. exact ranks only for those buckets, by a running sum over their distinct
+   values and counts, partitioned by (group, bucket).
 
 Every step is a partial-then-final aggregation or a window over one bucket,
 so no task ever holds all values of a group.
@@ -83,12 +83,14 @@ def exact_quantiles(long: DataFrame, by: Sequence[str], value: str, probs: Seque
         (F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_c"))
     ).select(*by, "_bk", "_rank")
     needed = where.select(*by, "_bk").distinct()
-    rows = bucketed.join(F.broadcast(needed), [*by, "_bk"], "left_semi").join(
-        F.broadcast(counts.select(*by, "_bk", "_start")), [*by, "_bk"], "inner"
-    )
-    w = Window.partitionBy(*by, "_bk").orderBy("_v")
-    ranked = rows.withColumn("_rank", F.col("_start") + F.row_number().over(w) - 1)
-    picked = ranked.join(F.broadcast(where), [*by, "_bk", "_rank"], "left_semi").select(*by, "_rank", "_v")
+    # Equal values are folded before they are shuffled, so a frequent one is a single row with a count.
+    folded = bucketed.join(F.broadcast(needed), [*by, "_bk"], "left_semi").groupBy(*by, "_bk", "_v").agg(
+        F.count(F.lit(1)).alias("_times"))
+    w = Window.partitionBy(*by, "_bk").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = folded.join(F.broadcast(counts.select(*by, "_bk", "_start")), [*by, "_bk"]).withColumn(
+        "_end", F.col("_start") + F.sum("_times").over(w))
+    holds = (F.col("_rank") < F.col("_end")) & (F.col("_rank") >= F.col("_end") - F.col("_times"))
+    picked = ranked.join(F.broadcast(where), [*by, "_bk"]).filter(holds).select(*by, "_rank", "_v")
     # Both order statistics of every p from one join: a group has at most 2 * len(probs) picked rows.
     picked = picked.select(*[F.col(c).alias(f"_pk{i}") for i, c in enumerate(by)], "_rank", "_v")
     hit = (F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi"))

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,9 +23,7 @@ from votelens.functions.expressions import nan_to_null
 from votelens.operators import distributions as D
 from votelens.operators.evaluation import auc_from_counts, threshold_counts
 from votelens.operators.quantiles import quantile_columns, to_long
-from votelens.operators.shipping import ship_package
-
-ship_package()
+from votelens.operators.sums import matrix, sum_arrays
 
 
 def describe_schema(df: DataFrame) -> DataFrame:
@@ -205,30 +204,33 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, over rows where both values are present.
 
-    Each row is expanded to its pairs and folded by a partial aggregation, so
-    the shuffle carries one row per pair and task; a constant column gives NULL.
+    Tasks add up blocks of products, first of presence and values for the means, then of the centred
+    values, so no row is copied for its pairs.  A constant column gives NULL.
     """
-    cols = list(cols)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    # One literal array of index pairs and one array of the row's values keep
-    # the expressions small however many columns there are.
-    pair_lit = F.array(*[F.struct(F.lit(i + 1).alias("i"), F.lit(j + 1).alias("j")) for i, j in pairs])
-    names = F.array(*[F.lit(c) for c in cols])
-    vals = df.select(F.array(*[nan_to_null(c) for c in cols]).alias("_v"))
-    exploded = vals.select("_v", F.explode(pair_lit).alias("_p"))
-    long = exploded.select(
-        F.element_at(names, F.col("_p.i")).alias("x"), F.element_at(names, F.col("_p.j")).alias("y"),
-        F.element_at("_v", F.col("_p.i")).alias("vx"), F.element_at("_v", F.col("_p.j")).alias("vy"),
-    )
-    sums = long.groupBy("x", "y").agg(
-        F.regr_sxy("vy", "vx").alias("sxy"), F.regr_sxx("vy", "vx").alias("sxx"),
-        F.regr_syy("vy", "vx").alias("syy"),
-    )
-    r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0),
-               F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
-    upper = sums.select("x", "y", r.alias("r"))
-    lower = upper.filter(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "r")
-    return upper.unionByName(lower)
+    cols, size = list(cols), len(cols)
+    rows = df.select(*(nan_to_null(c).alias(c) for c in cols))
+
+    def totals(batch: pa.RecordBatch) -> np.ndarray:
+        x = matrix(batch, cols)
+        return np.concatenate([np.isfinite(x).sum(axis=0), np.nansum(x, axis=0)])
+
+    present, sums = np.split(sum_arrays(rows, totals, 2 * size), 2)
+    means = sums / np.maximum(present, 1)
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        x = matrix(batch, cols) - means
+        there = np.isfinite(x).astype(float)
+        x = np.nan_to_num(x)
+        return np.concatenate([block.ravel() for block in (there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x)])
+
+    n, own, squares, both = sum_arrays(rows, products, 4 * size * size).reshape(4, size, size)
+    n = np.maximum(n, 1)  # own[i, j] sums column i over the rows where column j is present
+    spread = squares - own * own / n
+    spread = np.where(spread > 1e-9 * squares, spread, 0)
+    scale = np.sqrt(spread * spread.T)
+    r = np.clip((both - own * own.T / n) / np.where(scale > 0, scale, np.inf), -1, 1)
+    pairs = [(x, y, float(r[i, j]) if scale[i, j] > 0 else None) for i, x in enumerate(cols) for j, y in enumerate(cols)]
+    return df.sparkSession.createDataFrame(pairs, "x string, y string, r double")
 
 
 def correlation_order(corr: DataFrame, anchor: str) -> DataFrame:

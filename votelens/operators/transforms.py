@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from votelens.functions.expressions import nan_to_null
-from votelens.operators.quantiles import to_long
+from votelens.operators.sums import matrix, sum_arrays
 
 # The Box-Cox power grid: -2.0, -1.9, ..., 2.0.
 LAMBDA_STEPS = 41
@@ -24,36 +26,40 @@ def boxcox_fit(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     The criterion is ``-n/2 ln(var_pop(z)) + (lambda - 1) sum(ln x)`` with
     ``z = (x^lambda - 1)/lambda`` (``ln x`` at 0); ties go to the smaller power.
     A column with a value at or below 0, or fewer than 3 distinct values, gets
-    no power and transform ``none``.  All columns and powers are evaluated in
-    one aggregation over the stacked values.
+    no power and transform ``none``.  Tasks add up the values of all columns and
+    powers, once for the means of ``z`` and once for its variances.
     """
-    long = to_long(df, cols).filter(F.col("value").isNotNull())
-    rng = long.groupBy("column").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    checks = long.join(F.broadcast(rng), "column").groupBy("column", "_lo").agg(
-        F.count_if((F.col("value") > F.col("_lo")) & (F.col("value") < F.col("_hi"))).alias("_middle")
-    )
-    ok = checks.filter((F.col("_lo") > 0) & (F.col("_middle") > 0)).select("column")
-    grid = F.explode(F.sequence(F.lit(0), F.lit(LAMBDA_STEPS - 1))).alias("_step")
-    lam = F.lit(-2.0) + F.col("_step") * F.lit(0.1)
-    rows = long.join(F.broadcast(ok), "column", "left_semi").select("column", "value", grid)
-    z = F.when(F.abs(lam) < 1e-9, F.log("value")).otherwise((F.pow("value", lam) - 1) / lam)
-    crit = rows.groupBy("column", "_step").agg(
-        F.count(F.lit(1)).alias("_n"), F.var_pop(z).alias("_var"), F.sum(F.log("value")).alias("_sl")
-    ).select(
-        "column", "_step",
-        (-F.col("_n") / 2 * F.log("_var") + (F.lit(-2.0) + F.col("_step") * 0.1 - 1) * F.col("_sl")).alias("_crit"),
-    )
-    best = crit.groupBy("column").agg(F.min_by("_step", F.struct(-F.col("_crit"), F.col("_step"))).alias("_step"))
-    raw = F.lit(-2.0) + F.col("_step") * F.lit(0.1)
-    fitted = best.select(
-        "column", F.round(raw, 1).alias("lambda"),
-        F.when(F.abs(raw) < 0.2, F.lit("log")).when(F.abs(raw - 1) < 0.2, F.lit("none"))
-        .otherwise(F.lit("power")).alias("transform"),
-    )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    return names.join(fitted, "column", "left").select(
-        "column", "lambda", F.coalesce("transform", F.lit("none")).alias("transform")
-    )
+    cols = list(cols)
+    rows = df.select(*(nan_to_null(c).alias(c) for c in cols))
+    found = rows.agg(*(f(c).alias(f"{name}_{c}") for c in cols for name, f in (("lo", F.min), ("hi", F.max)))).first()
+    bounds = {c: (found[f"lo_{c}"], found[f"hi_{c}"]) for c in cols if (found[f"lo_{c}"] or 0) > 0}
+    powers = np.round(-2.0 + 0.1 * np.arange(LAMBDA_STEPS), 1)
+    size = LAMBDA_STEPS + 3
+
+    def transformed(batch: pa.RecordBatch, c: str) -> tuple[np.ndarray, np.ndarray]:
+        x = matrix(batch, [c])[:, 0]
+        x = x[np.isfinite(x)]
+        return x, np.column_stack([np.log(x) if p == 0 else (x ** p - 1) / p for p in powers])
+
+    def sums(batch: pa.RecordBatch) -> np.ndarray:
+        parts = []
+        for c, (lo, hi) in bounds.items():
+            x, z = transformed(batch, c)
+            parts.append([len(x), np.log(x).sum(), ((x > lo) & (x < hi)).sum(), *z.sum(axis=0)])
+        return np.concatenate(parts)
+
+    best: dict[str, float] = {}
+    if bounds:
+        first = dict(zip(bounds, sum_arrays(rows, sums, size * len(bounds)).reshape(-1, size)))
+        means = {c: part[3:] / part[0] for c, part in first.items()}
+        squares = sum_arrays(rows, lambda batch: np.concatenate(
+            [((transformed(batch, c)[1] - means[c]) ** 2).sum(axis=0) for c in means]), LAMBDA_STEPS * len(means))
+        for (c, (n, logs, middle, *_)), spread in zip(first.items(), squares.reshape(-1, LAMBDA_STEPS)):
+            if middle:
+                best[c] = float(powers[np.argmax(-n / 2 * np.log(spread / n) + (powers - 1) * logs)])
+    kind = lambda p: "log" if abs(p) < 0.15 else "none" if abs(p - 1) < 0.15 else "power"  # the grid has steps of 0.1
+    return df.sparkSession.createDataFrame([(c, best.get(c), kind(best[c]) if c in best else "none") for c in cols],
+                                           "column string, lambda double, transform string")
 
 
 def boxcox_expression(c: str, lam: float | None, transform: str) -> Column:

@@ -343,6 +343,7 @@ def county_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """County analysis table; the incomplete rows are listed to a stage before they are dropped."""
     study = Study(spark, data_dir)
     stages = StageStore(spark, data_dir)
+    study.__dict__["county_joined"] = stages.write("county_joined", study.county_joined)
     stages.write("county_incomplete", incomplete_areas_of(study))
     return stages.write("county_table", study.county_table)
 
@@ -372,6 +373,7 @@ def district_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """District analysis table; unmatched codes of both sides are listed to a stage first."""
     study = Study(spark, data_dir)
     stages = StageStore(spark, data_dir)
+    study.__dict__["district_joined"] = stages.write("district_joined", study.district_joined)
     stages.write("district_unmatched", district_reconcile_of(study).filter(F.col("status") != "both"))
     return stages.write("district_table", study.district_table)
 
@@ -406,8 +408,10 @@ def build_analysis_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     written["county_features"] = stages.write("county_features", staged.county_features)
     written["district_features"] = stages.write("district_features", staged.district_features)
     staged.__dict__["district_features"] = written["district_features"]
+    staged.__dict__["county_joined"] = stages.write("county_joined", staged.county_joined)
     stages.write("county_incomplete", incomplete_areas_of(staged))
     written["county_table"] = stages.write("county_table", staged.county_table)
+    staged.__dict__["district_joined"] = stages.write("district_joined", staged.district_joined)
     stages.write("district_unmatched", district_reconcile_of(staged).filter(F.col("status") != "both"))
     written["district_table"] = stages.write("district_table", staged.district_table)
     rows = [(name, written[name].count()) for name in BUILD_ORDER]
