@@ -7,6 +7,7 @@ Every job takes ``(spark, data_dir)``, reads ``documents``, ``labels``,
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from votelens.llm.token_counts import count_tokens
 from votelens.llm.uniform_shards import shuffle_into_shards
 from votelens.llm.vector_links import near_duplicates
 from votelens.llm.vector_search import nearest
-from votelens.sources.stages import checkpoint_root
+from votelens.sources.stages import checkpoint_root, write_version
 
 SHARDS = 40
 CONTEXT_TOKENS = 512
@@ -57,7 +58,10 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document: ``doc_id, held_out, score, predicted``; learned without the held-out quarter."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").filter(fold(4) != 2).select("doc_id", "toxic")
-    model = toxicity.fit(documents.join(labels, "doc_id"))
+    # Only texts of the sample are joined and stored; it is bounded, so it is sent to the texts.
+    sample = documents.join(F.broadcast(toxicity.draw(labels)), "doc_id").select("doc_id", "text", "toxic")
+    path = write_version(sample, f"{checkpoint_root(spark)}/votelens-toxicity-sample/{uuid.uuid4().hex}")
+    model = toxicity.fit_sample(spark.read.parquet(path))
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
