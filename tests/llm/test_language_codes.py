@@ -26,7 +26,7 @@ def test_codewords_are_apart():
     for count in (2, 4, 7, 40):
         codes = codewords(count)
         apart = (codes.shape[1] - codes @ codes.T) / 2
-        assert apart[~np.eye(count, dtype=bool)].min() >= 2 ** (count - 2) if count < 6 else 3
+        assert apart[~np.eye(count, dtype=bool)].min() >= (2 ** (count - 2) if count < 6 else 3)
 
 
 def test_held_out_accuracy_and_odd_texts(spark):

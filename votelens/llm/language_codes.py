@@ -103,19 +103,32 @@ def fit(labelled: DataFrame) -> LanguageModel:
             rows = [f.tobytes() for f in ngram_features(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "features"])
 
-    rows = sample.select("text", "lang").mapInArrow(features, "lang string, features binary").orderBy("lang", "features").collect()
-    rows = [r for r in rows if any(r["features"])]
+    rows = sample.select("text", "lang").mapInArrow(features, "lang string, features binary").toArrow().sort_by(
+        [("lang", "ascending"), ("features", "ascending")])
     codes = codewords(len(languages))
-    if not rows or not codes.shape[1]:
+    which = np.array([languages.index(lang) for lang in rows.column("lang").to_pylist()], np.int64)
+    heavy = 1.0 / np.maximum(np.bincount(which, minlength=len(languages)), 1)[which]  # languages count alike
+
+    def blocks() -> Iterator[tuple[np.ndarray, slice]]:
+        """Features and a constant of a few hundred rows at a time, so that no matrix of the whole sample is made."""
+        for at in range(0, len(which), 256):
+            part = rows.column("features").slice(at, 256).to_pylist()
+            x = np.array([np.frombuffer(f, np.float32) for f in part], np.float64)
+            yield np.column_stack([x, x.any(axis=1)]), slice(at, at + 256)  # texts without letters are left out
+
+    products, answers = 1e-3 * np.eye(BINS + 1), np.zeros((BINS + 1, codes.shape[1]))
+    for x, at in blocks():
+        weighted = x * heavy[at, None]
+        products += x.T @ weighted
+        answers += weighted.T @ codes[which[at]]
+    if not answers.any():
         return LanguageModel(languages, codes[:, :0], np.zeros((BINS + 1, 0)), np.zeros(0))
-    x = np.array([np.frombuffer(r["features"], np.float32) for r in rows], np.float64)
-    x = np.column_stack([x, np.ones(len(x))])
-    which = np.array([languages.index(r["lang"]) for r in rows])
-    heavy = 1.0 / np.bincount(which, minlength=len(languages))[which]  # languages count alike
-    y = codes[which]
-    weighted = x * heavy[:, None]
-    weights = np.linalg.solve(x.T @ weighted + 1e-3 * np.eye(x.shape[1]), weighted.T @ y)
-    right = np.clip((np.sign(x @ weights) == y).mean(axis=0), 0.5, 0.999)
+    weights = np.linalg.solve(products, answers)
+    known = right = 0
+    for x, at in blocks():
+        known += x[:, -1].sum()
+        right = right + ((np.sign(x @ weights) == codes[which[at]]) & (x[:, -1:] > 0)).sum(axis=0)
+    right = np.clip(right / known, 0.5, 0.999)
     return LanguageModel(languages, codes, weights, np.log(right / (1 - right)) + 1e-6)
 
 
