@@ -42,4 +42,8 @@ def test_jobs_cover_whole_tables(spark, small_dir, job):
     table = "embeddings" if "embeddings" in job.__name__ else "documents"
     rows = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet")).count()
     got = job(spark, small_dir).toPandas()
+    if "searched" in job.__name__:
+        items = spark.read.parquet(os.path.join(small_dir, "benchmark.parquet")).count()
+        assert got["item_id"].nunique() == items and got["rank"].max() == 50
+        return
     assert len(got) == (-(-rows // 100) * 10 if "nearest" in job.__name__ else rows)

@@ -19,17 +19,25 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 # What is looked for, in order of preference at one place in the text.
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
-SECRET = r"(?<=\btoken = \")[0-9A-Za-z_-]{16,128}(?=\")|(?<=\bpassword=)[^\s\"']{6,128}|\bAKIA[0-9A-Z]{16}\b"
+# Runs are taken whole and only from their start, so the search takes time in proportion to the text.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+NAMED = r"(?<![A-Za-z])(?i:NAME)(?:=[\"']?|[\"']?\s*+[=:]\s*+[\"'])"  # what stands before a secret
+TOKEN = NAMED.replace("NAME", "token") + r"[0-9A-Za-z_-]{16,}+"
+PASSWORD = NAMED.replace("NAME", "password") + r"[^\s\"']{6,}+"
+SECRET = rf"{TOKEN}|{PASSWORD}|\bAKIA[0-9A-Z]{{16}}\b"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
 DATE = (r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+        r"|(?<![\d/])(?:19|20)\d\d/(?:0[1-9]|1[0-2])/(?:0[1-9]|[12]\d|3[01])(?![\d/])"
+        r"|(?<![\d/])(?:0[1-9]|[12]\d|3[01])/(?:0[1-9]|[12]\d|3[01])/(?:19|20)\d\d(?![\d/])"
         r"|(?<![\d.])(?:0[1-9]|[12]\d|3[01])\.(?:0[1-9]|1[0-2])\.(?:19|20)\d\d(?!\d)")
 PHONE = r"(?<![\d+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d)"
+NATIONAL = r"(?<![\d-])(?:\([2-9]\d\d\) ?|[2-9]\d\d-)[2-9]\d\d-\d{4}(?![\d-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join(f"(?:{p})" for p in (EMAIL, SECRET, ADDRESS, DATE, PHONE, SOCIAL, CARD))
+ANY = "|".join(f"(?:{p})" for p in (EMAIL, SECRET, ADDRESS, DATE, PHONE, NATIONAL, SOCIAL, CARD))
 
 FIRST_DAY = "1900-01-01"
+DAY_TURNS = 40  # each ends with a chance of three fifths
 DAY_CHOICES = (271, 270)  # their product covers the days of 1900 to 2099 and four months more
 
 
@@ -101,16 +109,28 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    iso = F.substr(value, F.lit(5), F.lit(1)) == "-"
-    day = F.when(iso, F.try_to_date(value, "yyyy-MM-dd")).otherwise(F.try_to_date(value, "dd.MM.yyyy"))
+    """Another day in the same notation; with slashes the month comes first unless it cannot."""
+    part = lambda start, length: F.substr(value, F.lit(start), F.lit(length))
+    year_first = value.rlike("^[0-9]{4}")
+    sign = F.when(year_first, part(5, 1)).otherwise(part(3, 1))
+    day_first = ~year_first & ((sign == ".") | (part(1, 2) > "12"))
+    text = F.when(year_first, F.concat_ws("-", part(1, 4), part(6, 2), part(9, 2))).when(
+        day_first, F.concat_ws("-", part(7, 4), part(4, 2), part(1, 2))).otherwise(F.concat_ws("-", part(7, 4), part(1, 2), part(4, 2)))
     first = F.lit(FIRST_DAY).cast("date")
     high, low = DAY_CHOICES
     choices = F.array(F.lit(high).cast("long"), F.lit(low).cast("long"))
-    parts = let(F.datediff(day, first).cast("long"), lambda n: F.array(F.floor(n / low), n % low))
-    moved = feistel(parts, choices, key, F.lit("date"))
-    new = let(moved, lambda m: F.date_add(first, (F.get(m, F.lit(0)) * low + F.get(m, F.lit(1))).cast("int")))
-    return let(new, lambda d: F.when(d.isNull(), value).when(iso, F.date_format(d, "yyyy-MM-dd"))
-               .otherwise(F.date_format(d, "dd.MM.yyyy")))
+    move = lambda parts: feistel(parts, choices, key, F.lit("date"))
+    day = lambda parts: F.date_add(first, (F.get(parts, F.lit(0)) * low + F.get(parts, F.lit(1))).cast("int"))
+    parts = let(F.datediff(F.try_to_date(text, "yyyy-MM-dd"), first).cast("long"), lambda n: F.array(F.floor(n / low), n % low))
+    # A date such as 25/06 goes on until it gets another that can only be read with the day first.
+    open_ = lambda parts: day_first & (sign == "/") & (F.dayofmonth(day(parts)) <= 12)
+    moved = F.reduce(F.sequence(F.lit(1), F.lit(DAY_TURNS)), move(parts), lambda p, _: F.when(open_(p), move(p)).otherwise(p))
+
+    def told(new: Column) -> Column:
+        year, month, number = (F.date_format(new, part) for part in ("yyyy", "MM", "dd"))
+        return (F.when(new.isNull(), value).when(year_first, F.concat(year, sign, month, sign, number))
+                .when(day_first, F.concat(number, sign, month, sign, year)).otherwise(F.concat(month, sign, number, sign, year)))
+    return let(let(moved, day), told)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -134,10 +154,12 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(whole(ADDRESS), _address(value, key))
             .when(whole(DATE), _date(value, key))
             .when(value.startswith("+"), _characters(value, key, "phone", F.lit(2)))
+            .when(whole(NATIONAL), _characters(value, key, "national", F.length(value) - 7))
             .when(whole(SOCIAL), _characters(value, key, "social", F.lit(0)))
             .when(whole(CARD), F.when(luhn_sum(digits) % 10 == 0, _card(value, key)).otherwise(value))
             .when(value.startswith("AKIA"), _characters(value, key, "key", F.lit(4)))
-            .otherwise(_characters(value, key, "secret", F.lit(0))))
+            .otherwise(let(F.regexp_extract(value, NAMED.replace("NAME", "token|password"), 0), lambda before: F.concat(
+                before, _characters(F.substr(value, F.length(before) + 1), key, "secret", F.lit(0))))))
 
 
 def pseudonymise(documents: DataFrame, key: str, text_column: str = "text") -> DataFrame:

@@ -51,7 +51,11 @@ def counted_tokenizer() -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get("votelens.pseudonym.key", PSEUDONYM_KEY)
+    """The session's secret key; only local sessions may do without one, since anybody can read the substitute."""
+    key = spark.conf.get("votelens.pseudonym.key", None)
+    if key is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("votelens.pseudonym.key is not set")
+    return key or PSEUDONYM_KEY
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
