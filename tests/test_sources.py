@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from votelens.operators.stats import density_curve
@@ -20,6 +21,16 @@ def test_stream_reads_a_folder_of_part_files(spark, small_dir, tmp_path):
         assert sorted(map(repr, got.select(*district_margins(spark, small_dir).columns).collect())) == expected
 
 
+def test_stream_reads_a_rewritten_file(spark, small_dir, tmp_path):
+    feed = pq.read_table(f"{small_dir}/vote_returns.parquet")
+    for rows in (feed.num_rows // 2, feed.num_rows):
+        pq.write_table(feed.slice(0, rows), tmp_path / "vote_returns.parquet")
+        spark.catalog.clearCache()
+        got = returns_stream_shares(spark, str(tmp_path))
+        expected = district_margins(spark, str(tmp_path))
+        assert sorted(map(repr, got.select(*expected.columns).collect())) == sorted(map(repr, expected.collect()))
+
+
 HEADER = "state,county,fipscode,fipscode2,office,district,total.votes,dem,rep,other\n"
 
 

@@ -27,7 +27,7 @@ from votelens.functions.expressions import abs_margin
 from votelens.plans.preparation import clean_returns, district_number, winners
 from votelens.plans.upsert import merge_latest
 from votelens.sources.returns import RAW_RETURNS_SCHEMA, TYPED_RETURNS_SCHEMA, type_returns
-from votelens.sources.stages import checkpoint_root, committed_versions, dataset_id, is_folder, read_latest
+from votelens.sources.stages import checkpoint_root, committed_versions, dataset_id, file_version, is_folder, read_latest
 
 UNITS = "stream_current_units"
 SHARES = "stream_district_shares"
@@ -100,10 +100,15 @@ def run_shares_stream(spark: SparkSession, feed_path: str, root: str, checkpoint
 
 
 def returns_stream_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """District shares of the returns feed, maintained by the restartable stream."""
+    """District shares of the returns feed, maintained by the restartable stream.
+
+    A folder's new files are read as they come.  Spark never reads a path twice, so a feed in one file,
+    which is only ever replaced, gets a new stream and new tables with every version.
+    """
     base = f"{checkpoint_root(spark)}/votelens-streams/{dataset_id(data_dir)}"
     table = f"{data_dir.rstrip('/')}/vote_returns.parquet"
     if is_folder(spark, table):
         return run_shares_stream(spark, table, f"{base}/tables", f"{base}/checkpoint")
+    base = f"{base}/{'-'.join(map(str, file_version(spark, table)))}"
     return run_shares_stream(spark, data_dir.rstrip("/"), f"{base}/tables", f"{base}/checkpoint",
                              file_glob="vote_returns.parquet")
