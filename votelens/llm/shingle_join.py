@@ -198,7 +198,7 @@ def _sets(width: int):
     """The shingle sets of wanted documents as bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, words in word_chunks(batch.column("text")):
+            for first, last, words in word_chunks(batch.column("text"), max_bytes=1 << 20):
                 sets = list(shingle_sets(words, width))
                 right = np.array([len(s) > 0 and set_node(s) for s in sets]) == batch.column("node").slice(first, last - first).to_numpy()
                 part = pa.RecordBatch.from_arrays(
