@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from votelens import plans
-from votelens.plans import evaluation, preparation
+from votelens.plans import election_night, evaluation, preparation
 from votelens.streaming import returns_stream
 
 FOLDER = Path(plans.__path__[0])
@@ -16,7 +16,7 @@ OTHERS = {"clean_returns": preparation.clean_returns_job}
 
 
 def job(name):
-    return OTHERS.get(name) or getattr(preparation, name, None) or getattr(evaluation, name)
+    return OTHERS.get(name) or next(getattr(m, name) for m in (preparation, evaluation, election_night) if hasattr(m, name))
 
 
 def plain(value):

@@ -45,14 +45,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def clean_returns(latest: DataFrame) -> DataFrame:
-    """Apply the feed's correction, fill missing party votes with 0 and keep rows with votes."""
+def corrected_returns(returns: DataFrame) -> DataFrame:
+    """Apply the feed's correction and fill missing party votes with 0."""
     patched = patch_where(
-        latest,
+        returns,
         (F.col("state") == R.PATCH_STATE) & (F.col("district") == R.PATCH_DISTRICT),
         {"dem": F.col("other"), "other": F.lit(None).cast("long")},
     )
-    return patched.fillna(0, ["dem", "rep", "other"]).filter(F.col("total_votes") > 0)
+    return patched.fillna(0, ["dem", "rep", "other"])
+
+
+def clean_returns(latest: DataFrame) -> DataFrame:
+    """Apply the feed's correction, fill missing party votes with 0 and keep rows with votes."""
+    return corrected_returns(latest).filter(F.col("total_votes") > 0)
 
 
 def winners(clean: DataFrame, keys: list, key_names: list[str]) -> DataFrame:
