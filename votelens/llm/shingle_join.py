@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from votelens.functions.expressions import hash_unit
 from votelens.llm.components import Forest, connected_components, in_blocks, key_runs
-from votelens.llm.text_arrays import Words, mix, word_chunks
+from votelens.llm.text_arrays import Words, mix, row_chunks, utf8_column, word_chunks
 from votelens.sources.stages import checkpoint_root
 
 BLOCK_ROWS = 2048
@@ -152,6 +152,17 @@ def stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 PACKED = ["shard", "keys", "places", "nodes", "a", "b"]
 
 
+def _planes(keys: np.ndarray) -> bytes:
+    """Sorted keys as compressed gaps; the bytes of equal weight lie together, since the upper ones are mostly 0."""
+    gaps = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
+    return pa.compress(gaps.T.tobytes(), "zstd", asbytes=True)
+
+
+def _from_planes(data: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * count, "zstd"), np.uint8).reshape(8, count)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _cut(width: int, percent: int, shards: int, common):
     """Segment keys and their nodes, packed by shard.  Nodes that agree within a chunk are tied at
     once and sent as one, so a segment that very many documents share stays small."""
@@ -174,7 +185,7 @@ def _cut(width: int, percent: int, shards: int, common):
                 for s in np.unique(shard).tolist():
                     names, places = np.unique(nodes[shard == s], return_inverse=True)
                     narrow = np.uint16 if len(names) <= 1 << 16 else np.uint32
-                    out.append((s, keys[shard == s].tobytes(), places.astype(narrow).tobytes(), names.tobytes(), b"", b""))
+                    out.append((s, _planes(keys[shard == s]), places.astype(narrow).tobytes(), names.tobytes(), b"", b""))
                 out[0] = (*out[0][:4], a.tobytes(), b.tobytes())
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], PACKED)
     return run
@@ -185,27 +196,34 @@ def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in key_runs(batches, ["shard"]):
         keys, nodes = [], []
         for k, places, names, a, b in zip(*(shard.column(c).to_pylist() for c in PACKED[1:])):
-            keys.append(np.frombuffer(k, np.uint64))
             names = np.frombuffer(names, np.int64)
             nodes.append(names[np.frombuffer(places, np.uint16 if len(names) <= 1 << 16 else np.uint32)])
+            keys.append(_from_planes(k, len(nodes[-1])))
             if a:
                 yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(x, np.int64)) for x in (a, b)], ["a", "b"])
         _, _, a, b = stars(np.concatenate(keys), np.concatenate(nodes))
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _sets(width: int):
-    """The shingle sets of wanted documents as bytes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last, words in word_chunks(batch.column("text"), max_bytes=1 << 20):
-                sets = list(shingle_sets(words, width))
-                right = np.array([len(s) > 0 and set_node(s) for s in sets]) == batch.column("node").slice(first, last - first).to_numpy()
-                part = pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(first, last - first) for c in BLOCK), pa.array([s.tobytes() for s in sets])],
-                    [*BLOCK, "shingles"])
-                yield part.filter(pa.array(right))  # rows may share an id but not the text
-    return run
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed bytes, a fraction of the size of their shingle sets."""
+    for batch in batches:
+        texts = batch.column("text").cast(pa.binary())
+        for first, last in row_chunks(utf8_column(batch.column("text"))[1]):
+            raw = texts.slice(first, last - first).to_pylist()
+            packed = [pa.compress(text, "zstd", asbytes=True) for text in raw]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(first, last - first), pa.array(packed, pa.binary()), pa.array(map(len, raw), pa.int64())],
+                ["doc_id", "packed", "size"])
+
+
+def _unpacked_sets(rows: pa.Table, width: int) -> Iterator[np.ndarray]:
+    """The shingle set of every packed text, unpacked a bounded number of bytes at a time."""
+    sizes, packed = rows.column("size").to_numpy(), rows.column("packed")
+    for first, last in row_chunks(np.concatenate([[0], np.cumsum(sizes)]), 1 << 20):
+        texts = [pa.decompress(packed[i].as_buffer(), int(sizes[i]), "zstd", asbytes=True) for i in range(first, last)]
+        for _, _, words in word_chunks(pa.array(texts, pa.binary()).cast(pa.large_string())):
+            yield from shingle_sets(words, width)
 
 
 BLOCK = ["cluster", "left", "right", "slice", "node"]
@@ -261,14 +279,20 @@ def t_occurrence_links(sets: list[np.ndarray], sides: np.ndarray, percent: int,
     return links
 
 
-def _link(percent: int):
+def _link(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_runs(batches, ["cluster", "left", "right"]):
-            nodes, once = np.unique(group.column("node").to_numpy(), return_index=True)
-            group = group.take(pa.array(once))
-            sets = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
+            sets, found = [], {}
+            for i, (node, shingles) in enumerate(zip(group.column("node").to_pylist(), _unpacked_sets(group, width))):
+                # Rows may share an id but not the text.
+                if node not in found and len(shingles) and set_node(shingles) == node:
+                    found[node] = i
+                    sets.append(shingles)
+            if len(sets) < 2:
+                continue
+            nodes, rows = np.array(list(found)), np.array(list(found.values()))
             crossing = group.column("left")[0].as_py() != group.column("right")[0].as_py()
-            links = t_occurrence_links(sets, group.column("slice").to_numpy(), percent, crossing)
+            links = t_occurrence_links(sets, group.column("slice").to_numpy()[rows], percent, crossing)
             if links:
                 a, b = np.array(links).T
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
@@ -302,10 +326,10 @@ def jaccard_groups(documents: DataFrame, width: int = 5, percent: int = 80, id_c
     one_each = described.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = one_each.join(clusters, "node").select("doc_id", "node", F.col("root").alias("cluster"))
     blocks = in_blocks(wanted, ["cluster"], "node", BLOCK_ROWS).withColumnRenamed("doc_id", "_id")
-    sets = (texts.join(blocks, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text", *BLOCK)
-            .mapInArrow(_sets(width), "cluster long, left int, right int, slice int, node long, shingles binary"))
-    links = (sets.repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right")
-             .mapInArrow(_link(percent), "a long, b long"))
+    packed_texts = texts.filter("text is not null").mapInArrow(_pack, "doc_id long, packed binary, size long")
+    links = (packed_texts.join(blocks, F.col("doc_id").eqNullSafe(F.col("_id"))).select("packed", "size", *BLOCK)
+             .repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right")
+             .mapInArrow(_link(width, percent), "a long, b long"))
     groups = connected_components(links)
 
     placed = one_each.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
