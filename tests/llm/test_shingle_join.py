@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from votelens.llm.shingle_join import jaccard_groups
+import numpy as np
+from votelens.llm.shingle_join import jaccard_groups, shared_shingles
 
 
 def brute_force(rows, width, percent):
@@ -63,3 +64,13 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(3, "a b c d e f g"), (3, "a b c d e f g"), (1, "a b c d e f g"), (None, None)]
     got = jaccard_groups(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [(0, 0, 0), (1, 3, 1), (3, 3, 1), (3, 3, 1)]
+
+
+@pytest.mark.parametrize("piece", [1 << 20, 50, 7])
+def test_shingles_that_several_sets_hold(piece):
+    rng = np.random.default_rng(1)
+    pool = rng.integers(0, 2**64 - 1, 3000, dtype=np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in rng.integers(1, 60, 60)]
+    held = np.bincount(np.searchsorted(np.sort(pool), np.concatenate(sets)), minlength=len(pool))
+    for found, whole in zip(shared_shingles(sets, piece), sets):
+        assert found.tolist() == whole[held[np.searchsorted(np.sort(pool), whole)] > 1].tolist()

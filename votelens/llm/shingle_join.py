@@ -229,27 +229,51 @@ def _unpacked_sets(rows: pa.Table, width: int) -> Iterator[np.ndarray]:
 BLOCK = ["cluster", "left", "right", "slice", "node"]
 
 
-def t_occurrence_links(sets: list[np.ndarray], sides: np.ndarray, percent: int, crossing: bool) -> list[tuple[int, int]]:
+def shared_shingles(sets: list[np.ndarray], piece: int = 1 << 20) -> list[np.ndarray]:
+    """Of each set the shingles that another one holds too, found in hash ranges of about ``piece`` shingles."""
+    ranges = 1 + sum(map(len, sets)) // piece
+    edges = np.array([r * ((1 << 64) // ranges) for r in range(1, ranges)], np.uint64)
+    cuts = np.array([[0, *np.searchsorted(s, edges), len(s)] for s in sets])
+    kept: list[list[np.ndarray]] = [[] for _ in sets]
+    for r in range(ranges):
+        tokens = np.concatenate([s[a:b] for s, a, b in zip(sets, cuts[:, r], cuts[:, r + 1])])
+        ordered = np.sort(tokens)
+        again = ordered[1:][ordered[1:] == ordered[:-1]]
+        if not len(again):
+            continue
+        shared = again[np.minimum(np.searchsorted(again, tokens), len(again) - 1)] == tokens
+        ends = np.cumsum(cuts[:, r + 1] - cuts[:, r])
+        for parts, part, held in zip(kept, np.split(tokens, ends[:-1]), np.split(shared, ends[:-1])):
+            parts.append(part[held])
+    return [np.concatenate(parts) if parts else np.zeros(0, np.uint64) for parts in kept]
+
+
+def t_occurrence_links(sets: list[np.ndarray], sizes: np.ndarray, sides: np.ndarray, percent: int,
+                       crossing: bool) -> list[tuple[int, int]]:
     """A spanning forest of the links among ``sets`` (only those between the two sides if ``crossing``).
 
+    ``sets`` hold only n-grams that occur in several of them; ``sizes`` count all their n-grams.
     Sets are searched from the smallest on, each as a query among the larger
     ones.  A partner shares at least ``need`` of the query's n-grams.  The
     ``skip`` longest lists are left aside, the others are merged, and what occurs
     in them at least ``need - skip`` times is looked up in the long ones.
     """
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    sizes = np.array([len(sets[i]) for i in order])
+    order = np.argsort(sizes, kind="stable").tolist()
+    sizes = sizes[order]
     tokens = np.concatenate([sets[i] for i in order])
-    holders = np.repeat(np.arange(len(order)), sizes)
+    holders = np.repeat(np.arange(len(order), dtype=np.int32), [len(sets[i]) for i in order])
     by_token = np.argsort(tokens, kind="stable")  # each list stays sorted by holder
     tokens, holders = tokens[by_token], holders[by_token]
+    del by_token
     side = sides[order]
     forest, links = Forest(len(order)), []
     for q, i in enumerate(order):
+        need = -(-percent * int(sizes[q]) // 100)
+        if len(sets[i]) < need:
+            continue
         begins = np.searchsorted(tokens, sets[i], side="left")
         ends = np.searchsorted(tokens, sets[i], side="right")
         lengths = ends - begins
-        need = -(-percent * len(sets[i]) // 100)
         by_length = np.argsort(lengths, kind="stable")
         skip = min(need - 1, int(need / (0.01 * np.log2(max(2, lengths.max())) + 1)))
         short, long = by_length[: len(by_length) - skip], by_length[len(by_length) - skip:]
@@ -257,7 +281,7 @@ def t_occurrence_links(sets: list[np.ndarray], sides: np.ndarray, percent: int,
         total = int(spans.sum())
         at = np.repeat(begins[short] - (np.cumsum(spans) - spans), spans) + np.arange(total)
         found, counts = np.unique(holders[at], return_counts=True)
-        keep = (counts >= need - skip) & (found > q) & (100 * len(sets[i]) >= percent * sizes[found])
+        keep = (counts >= need - skip) & (found > q) & (100 * sizes[q] >= percent * sizes[found])
         if crossing:
             keep &= side[found] != side[q]
         found, counts = found[keep], counts[keep]
@@ -273,7 +297,7 @@ def t_occurrence_links(sets: list[np.ndarray], sides: np.ndarray, percent: int,
             able = counts + (len(long) - k - 1) >= need
             found, counts = found[able], counts[able]
         for x, shared in zip(found.tolist(), counts.tolist()):
-            if 100 * shared >= percent * (len(sets[i]) + int(sizes[x]) - shared) and forest.find(x) != forest.find(q):
+            if 100 * shared >= percent * (int(sizes[q]) + int(sizes[x]) - shared) and forest.find(x) != forest.find(q):
                 forest.join(x, q)
                 links.append((i, order[x]))
     return links
@@ -292,7 +316,9 @@ def _link(width: int, percent: int):
                 continue
             nodes, rows = np.array(list(found)), np.array(list(found.values()))
             crossing = group.column("left")[0].as_py() != group.column("right")[0].as_py()
-            links = t_occurrence_links(sets, group.column("slice").to_numpy()[rows], percent, crossing)
+            sizes = np.array([len(s) for s in sets])
+            sets = shared_shingles(sets)
+            links = t_occurrence_links(sets, sizes, group.column("slice").to_numpy()[rows], percent, crossing)
             if links:
                 a, b = np.array(links).T
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
