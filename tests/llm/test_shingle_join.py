@@ -2,9 +2,9 @@
 
 import random
 
+import numpy as np
 import pytest
 
-import numpy as np
 from votelens.llm.shingle_join import jaccard_groups, shared_shingles
 
 
