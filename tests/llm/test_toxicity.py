@@ -43,6 +43,17 @@ def test_held_out_accuracy(spark):
     assert got[5000] == got[5001] == got[None] < 0.3 < got[5002]
 
 
+def test_every_labelled_row_counts(spark):
+    """An insult, made up for the test, that 12 of 20,000 toxic texts hold is learned."""
+    rows = spark.range(60_000).selectExpr(
+        "id as doc_id", "int(id % 3 = 0) as toxic", "concat('text ', if(id % 5001 = 0 and id % 3 = 0, 'dratnik', 'again')) as text")
+    assert rows.filter("text like '%dratnik'").count() == 12
+    model = toxicity.fit(rows)
+    asked = spark.createDataFrame([(1, "a dratnik"), (2, "a text")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, model).collect()}
+    assert got[1] > 0.8 > 0.4 > got[2]
+
+
 def test_restore():
     counts = np.zeros((27, 27, 27))
     for word in INSULTS * 50 + SYLLABLES * 50:
