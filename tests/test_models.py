@@ -10,6 +10,7 @@ from votelens.models import network, tree
 from votelens.models.classifier import Classifier, Inputs
 from votelens.models.logit import LogitFit
 from votelens.models.pruning import Pruning
+from votelens.operators.sums import sum_arrays
 from votelens.plans.fits import Fits
 
 TERMS = ["a", "b", "c"]
@@ -33,6 +34,29 @@ def fits(table):
     return Fits(table, TERMS, "won", "id")
 
 
+def test_no_more_tasks_than_run_at_once(spark, table):
+    """Each task of a sum sends a whole array, and each task of a tree's growth counts for every node."""
+    cores = spark.sparkContext.defaultParallelism
+    spread = table.repartition(5 * cores).checkpoint()
+    tasks = []
+    with pytest.MonkeyPatch.context() as patch:
+        whole = type(spread).mapInArrow
+        patch.setattr(type(spread), "mapInArrow", lambda rows, *args: tasks.append(rows.rdd.getNumPartitions()) or whole(rows, *args))
+        assert sum_arrays(spread.select("won"), lambda batch: np.array([batch.num_rows]), 1)[0] == 601
+    assert tasks == [cores]
+    seen = []
+
+    class Seen(tree.DecisionTreeClassifier):
+        def fit(self, rows):
+            seen.append(rows.rdd.getNumPartitions())
+            return super().fit(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tree, "DecisionTreeClassifier", Seen)
+        tree.fit_tree(spread.filter("a is not null"), TERMS, "won")
+    assert seen == [cores]
+
+
 def test_gradient_equals_differences():
     rng = np.random.default_rng(1)
     x = np.column_stack([np.ones(50), rng.normal(size=(50, 3))])
