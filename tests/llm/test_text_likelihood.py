@@ -5,11 +5,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from votelens.llm import ngram_trie
+from votelens.llm import ngram_trie, text_likelihood
 from votelens.llm.text_likelihood import ORDER, PAIR_PRIOR, TRIPLE_PRIOR, score_texts
+from votelens.llm.text_arrays import word_chunks
 
 SCHEMA = "doc_id long, text string, block long, score double"
 
@@ -99,6 +101,20 @@ def test_scores(spark):
         assert r.spelt_score == pytest.approx(spelt, abs=1e-2 + symbols * ORDER / ngram_trie.STEP)
 
 
+@pytest.mark.parametrize("kept", [0, 3, 500_000])
+def test_words_of_earlier_chunks_are_not_scored_again(monkeypatch, kept):
+    monkeypatch.setattr(text_likelihood, "KEPT_SPELLINGS", kept)
+    scored = []
+    monkeypatch.setattr(text_likelihood, "spelling_scores", lambda model, words, which: scored.extend(
+        words.word(i) for i in which.tolist()) or np.array([len(words.word(i)) for i in which.tolist()], float))
+    spellings = text_likelihood.Spellings(None)
+    for text in ("a bb ccc dddd", "bb eeeee a", "", "ffffff eeeee ccc bb"):
+        for _, _, words in word_chunks(pa.array([text]), 1 << 22):
+            hashes, at = np.unique(words.hashes(), return_index=True)
+            assert spellings.of(words, hashes, at).tolist() == [len(words.word(i)) for i in at.tolist()]
+    assert kept < 500_000 or sorted(scored) == [b"a", b"bb", b"ccc", b"dddd", b"eeeee", b"ffffff"]
+
+
 def test_order_of_words_counts(spark):
     rows = [(i, f"n{i} the cat sat on a mat", 1, 0.5) for i in range(50)]
     rows += [(100, "the cat sat on a mat", 1, 0.5), (101, "mat a on sat cat the", 1, 0.5)]
