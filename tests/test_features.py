@@ -35,6 +35,9 @@ def test_every_surveyed_area_has_a_row(spark):
     features = area_features(survey, counts, areas, spec, R.COUNTY, R.SURVEY_YEAR, R.COUNTS_YEAR, R.TOTAL_POP_CELL, R.RURAL_POP_CELL)
     got = {r.geoid: r for r in features.collect()}
     assert sorts(features) == 0
+    named = area_features(survey, counts, areas, spec, R.COUNTY, R.SURVEY_YEAR, R.COUNTS_YEAR, R.TOTAL_POP_CELL, R.RURAL_POP_CELL, keep_name=True)
+    assert {r.geoid: r.name for r in named.collect()} == {"01": "01 County, ZZ", "02": "02 County, ZZ"}
+    assert "SortAggregate" not in named._jdf.queryExecution().executedPlan().toString()
     assert set(got) == {"01", "02"}
     assert got["01"].med_HH_inc == 52_000 and got["01"].rural_prop == 0.25 and got["01"].density == pytest.approx(100, rel=1e-4)
     assert all(value is None for name, value in got["02"].asDict().items() if name != "geoid")
