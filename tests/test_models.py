@@ -1,6 +1,7 @@
 """Networks, fitted classifiers and cross-validated trees against plain computations."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from votelens.models.classifier import Classifier, Inputs
 from votelens.models.logit import LogitFit
 from votelens.models.pruning import Pruning
 from votelens.operators.sums import sum_arrays
+from votelens.plans import modeling
 from votelens.plans.fits import Fits
 
 TERMS = ["a", "b", "c"]
@@ -135,3 +137,13 @@ def test_test_rows_change_no_fit(table, fits):
     assert np.allclose(other.regression().model.coef, fits.regression().model.coef)
     assert other.grown()[0].nodes.equals(fits.grown()[0].nodes) and other.pruned() == fits.pruned()
     assert other.tuned(range(2, 4), 50) == fits.tuned(range(2, 4), 50)
+
+
+def test_repeated_splits_run_together(spark, fits, monkeypatch):
+    """Two repeats wait for each other, which they can do only if neither has to end before the other begins."""
+    meeting = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(modeling, "county_table", lambda *args: None)
+    monkeypatch.setattr(modeling, "county_fits", lambda *args, **kwargs: meeting.wait() >= 0 and fits)
+    monkeypatch.setattr(modeling, "LABEL", "won")
+    rows = modeling.tree_stability(spark, "unread", runs=2).collect()
+    assert [r.run for r in rows] == [1] * 8 + [2] * 8 and [r[1:] for r in rows[:8]] == [r[1:] for r in rows[8:]]
