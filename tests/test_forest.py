@@ -92,3 +92,18 @@ def test_shuffling_moves_every_value_of_one_input_only(rows):
         part = [r for r in moved if r["_feature"] == name]
         assert sorted(r[name] for r in part) == [float(i) for i in range(200)]
         assert all(r[name] != r["id"] and r[other] == r["id"] for r in part)
+
+
+def test_trees_are_the_same_however_many_are_searched_together(monkeypatch):
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.normal(size=300), rng.integers(0, 5, 300), rng.normal(size=300)]).astype(float)
+    y = (x[:, 0] + x[:, 1] + rng.normal(size=300) > 2).astype(float)
+    codes = np.column_stack([np.unique(column, return_inverse=True)[1] for column in x.T])
+    grown = []
+    for rows in (1, 400, 1 << 15):
+        monkeypatch.setattr(forest, "CACHED_ROWS", rows)
+        rng = np.random.default_rng(5)
+        bags = np.array([forest.draw_bag(y, False, rng) for _ in range(6)])
+        grown.append(forest.grow_trees(x, codes, y, bags, 2, rng))
+    for other in grown[1:]:
+        assert all(np.array_equal(a, b) for a, b in zip(grown[0], other))
