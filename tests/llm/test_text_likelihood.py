@@ -122,6 +122,16 @@ def test_order_of_words_counts(spark):
     assert got[100] > got[101] + 0.5
 
 
+def test_rare_words_count_between_others(spark, monkeypatch):
+    """Scores do not depend on how many words' counts every task knows."""
+    df = spark.createDataFrame(made_up(300), SCHEMA)
+    scores = lambda: {r.doc_id: r.score for r in score_texts(df, F.col("doc_id") % 5 != 2).collect()}
+    whole = scores()
+    monkeypatch.setattr(text_likelihood, "MOST_WORDS", 20)
+    few = scores()
+    assert len(few) == 300 and all(few[i] == pytest.approx(whole[i], rel=1e-9) for i in whole)
+
+
 def test_better_than_word_frequencies_on_held_out_texts(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     got = score_texts(documents, F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
